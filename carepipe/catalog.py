@@ -9,6 +9,7 @@ two.  ``python -m carepipe`` runs a job from this catalogue.
 from __future__ import annotations
 
 from carepipe.plans import locations as loc
+from carepipe.plans import monitoring as mon
 
 JOBS = {
     "inspection_history_stats": (loc.run_inspection_history_stats, loc.INSPECTION_HISTORY_STATS_SQL),
@@ -29,6 +30,18 @@ JOBS = {
     "geographic_features": (loc.run_geographic_features, loc.GEOGRAPHIC_FEATURES_SQL),
     "domain_rating_stats": (loc.run_domain_rating_stats, loc.DOMAIN_RATING_STATS_SQL),
     "location_latest_known_values": (loc.run_location_latest_known_values, loc.LOCATION_LATEST_KNOWN_VALUES_SQL),
+    "table_freshness": (mon.run_table_freshness, mon.TABLE_FRESHNESS_SQL),
+    "daily_record_minimum": (mon.run_daily_record_minimum, mon.DAILY_RECORD_MINIMUM_SQL),
+    "update_counts": (mon.run_update_counts, mon.UPDATE_COUNTS_SQL),
+    "quality_metrics": (mon.run_quality_metrics, mon.QUALITY_METRICS_SQL),
+    "duplicate_counts": (mon.run_duplicate_counts, mon.DUPLICATE_COUNTS_SQL),
+    "staging_check": (mon.run_staging_check, mon.STAGING_CHECK_SQL),
+    "coverage_status": (mon.run_coverage_status, mon.COVERAGE_STATUS_SQL),
+    "field_completeness": (mon.run_field_completeness, mon.FIELD_COMPLETENESS_SQL),
+    "issue_frequency": (mon.run_issue_frequency, mon.ISSUE_FREQUENCY_SQL),
+    "etl_statistics": (mon.run_etl_statistics, mon.ETL_STATISTICS_SQL),
+    "identifier_validation": (mon.run_identifier_validation, mon.IDENTIFIER_VALIDATION_SQL),
+    "ingestion_report": (mon.run_ingestion_report, mon.INGESTION_REPORT_SQL),
 }
 
 
