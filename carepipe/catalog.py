@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from carepipe.plans import locations as loc
 from carepipe.plans import monitoring as mon
+from carepipe.plans import predictions as pred
 
 JOBS = {
     "inspection_history_stats": (loc.run_inspection_history_stats, loc.INSPECTION_HISTORY_STATS_SQL),
@@ -42,6 +43,17 @@ JOBS = {
     "etl_statistics": (mon.run_etl_statistics, mon.ETL_STATISTICS_SQL),
     "identifier_validation": (mon.run_identifier_validation, mon.IDENTIFIER_VALIDATION_SQL),
     "ingestion_report": (mon.run_ingestion_report, mon.INGESTION_REPORT_SQL),
+    "classification_metrics": (pred.run_classification_metrics, pred.CLASSIFICATION_METRICS_SQL),
+    "confusion_matrix": (pred.run_confusion_matrix, pred.CONFUSION_MATRIX_SQL),
+    "deploy_gate": (pred.run_deploy_gate, pred.DEPLOY_GATE_SQL),
+    "at_risk_auc": (pred.run_at_risk_auc, pred.AT_RISK_AUC_SQL),
+    "best_f1_threshold": (pred.run_best_f1_threshold, pred.BEST_F1_THRESHOLD_SQL),
+    "rating_vote_predictions": (pred.run_rating_vote_predictions, pred.RATING_VOTE_PREDICTIONS_SQL),
+    "prediction_accuracy_daily": (pred.run_prediction_accuracy_daily, pred.PREDICTION_ACCURACY_DAILY_SQL),
+    "high_risk_alerts": (pred.run_high_risk_alerts, pred.HIGH_RISK_ALERTS_SQL),
+    "rating_trend_direction": (pred.run_rating_trend_direction, pred.RATING_TREND_DIRECTION_SQL),
+    "archive_old_predictions": (pred.run_archive_old_predictions, pred.ARCHIVE_OLD_PREDICTIONS_SQL),
+    "point_in_time_features": (pred.run_point_in_time_features, pred.POINT_IN_TIME_FEATURES_SQL),
 }
 
 
