@@ -11,6 +11,7 @@ from __future__ import annotations
 from carepipe.plans import locations as loc
 from carepipe.plans import monitoring as mon
 from carepipe.plans import predictions as pred
+from carepipe.plans import risk_reports as rr
 
 JOBS = {
     "inspection_history_stats": (loc.run_inspection_history_stats, loc.INSPECTION_HISTORY_STATS_SQL),
@@ -54,6 +55,13 @@ JOBS = {
     "rating_trend_direction": (pred.run_rating_trend_direction, pred.RATING_TREND_DIRECTION_SQL),
     "archive_old_predictions": (pred.run_archive_old_predictions, pred.ARCHIVE_OLD_PREDICTIONS_SQL),
     "point_in_time_features": (pred.run_point_in_time_features, pred.POINT_IN_TIME_FEATURES_SQL),
+    "daily_risk_summary": (rr.run_daily_risk_summary, rr.DAILY_RISK_SUMMARY_SQL),
+    "high_risk_locations": (rr.run_high_risk_locations, rr.HIGH_RISK_LOCATIONS_SQL),
+    "regional_risk_trends": (rr.run_regional_risk_trends, rr.REGIONAL_RISK_TRENDS_SQL),
+    "risk_factor_frequency": (rr.run_risk_factor_frequency, rr.RISK_FACTOR_FREQUENCY_SQL),
+    "weekly_risk_report": (rr.run_weekly_risk_report, None),
+    "risk_score_drift": (rr.run_risk_score_drift, rr.RISK_SCORE_DRIFT_SQL),
+    "retraining_triggers": (rr.run_retraining_triggers, rr.RETRAINING_TRIGGERS_SQL),
 }
 
 

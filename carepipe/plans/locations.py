@@ -53,9 +53,12 @@ def _size0(c: str) -> Column:
 
 # ---------------------------------------------------------------- history
 
-def inspection_history_stats(snapshots: DataFrame) -> DataFrame:
-    """Per location: count, mean/sample-std of scores, latest and distinct dates of past inspections."""
-    latest = latest_locations(snapshots, ["inspectionHistory"])
+def inspection_history_stats(snapshots: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """Per location: count, mean/sample-std of scores, latest and distinct dates of past inspections.
+
+    ``latest`` may pass an already deduplicated location table to share it between jobs.
+    """
+    latest = latest if latest is not None else latest_locations(snapshots, ["inspectionHistory"])
     entries = (latest
                .select(F.col("locationId").alias("location_id"),
                        F.explode("inspectionHistory").alias("h"))
@@ -127,8 +130,10 @@ FROM t GROUP BY location_id
 
 # ---------------------------------------------------------------- context aggregates
 
-def provider_context(snapshots: DataFrame) -> DataFrame:
-    latest = (latest_locations(snapshots, ["providerId", "currentRatings", "region", "numberOfBeds"])
+def provider_context(snapshots: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    latest = latest if latest is not None else latest_locations(
+        snapshots, ["providerId", "currentRatings", "region", "numberOfBeds"])
+    latest = (latest
               .where(current_rating("overall").isNotNull())
               .withColumn("score", rating_score(current_rating("overall"))))
     return (latest.groupBy(F.col("providerId").alias("provider_id"))
@@ -152,10 +157,11 @@ FROM r GROUP BY providerId
 """
 
 
-def regional_context(snapshots: DataFrame) -> DataFrame:
+def regional_context(snapshots: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     overall = current_rating("overall")
-    latest = (latest_locations(snapshots, ["currentRatings", "region", "numberOfBeds", "regulatedActivities"])
-              .where(overall.isNotNull()))
+    latest = latest if latest is not None else latest_locations(
+        snapshots, ["currentRatings", "region", "numberOfBeds", "regulatedActivities"])
+    latest = latest.where(overall.isNotNull())
     return (latest.groupBy("region")
             .agg(F.count(F.lit(1)).alias("location_count"),
                  F.avg(rating_score(overall)).alias("avg_rating"),
@@ -178,9 +184,9 @@ GROUP BY region
 """
 
 
-def service_complexity(snapshots: DataFrame) -> DataFrame:
-    latest = latest_locations(snapshots, ["regulatedActivities", "gacServiceTypes",
-                                          "specialisms", "serviceUserBands"])
+def service_complexity(snapshots: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    latest = latest if latest is not None else latest_locations(
+        snapshots, ["regulatedActivities", "gacServiceTypes", "specialisms", "serviceUserBands"])
     a, g, s, b = (_size0(c) for c in ("regulatedActivities", "gacServiceTypes",
                                       "specialisms", "serviceUserBands"))
     return latest.select(
