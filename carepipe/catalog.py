@@ -8,6 +8,8 @@ two.  ``python -m carepipe`` runs a job from this catalogue.
 
 from __future__ import annotations
 
+from carepipe.plans import dashboard as dash
+from carepipe.plans import features
 from carepipe.plans import locations as loc
 from carepipe.plans import monitoring as mon
 from carepipe.plans import predictions as pred
@@ -62,6 +64,18 @@ JOBS = {
     "weekly_risk_report": (rr.run_weekly_risk_report, None),
     "risk_score_drift": (rr.run_risk_score_drift, rr.RISK_SCORE_DRIFT_SQL),
     "retraining_triggers": (rr.run_retraining_triggers, rr.RETRAINING_TRIGGERS_SQL),
+    "training_features": (features.run_training_features, None),
+    "incident_metrics_daily": (dash.run_incident_metrics_daily, dash.INCIDENT_METRICS_DAILY_SQL),
+    "staffing_metrics": (dash.run_staffing_metrics, dash.STAFFING_METRICS_SQL),
+    "care_quality_daily_score": (dash.run_care_quality_daily_score, dash.CARE_QUALITY_DAILY_SCORE_SQL),
+    "daily_metrics_collection": (dash.run_daily_metrics_collection, None),
+    "incident_risk_features": (dash.run_incident_risk_features, dash.INCIDENT_RISK_FEATURES_SQL),
+    "operational_metrics": (dash.run_operational_metrics, dash.OPERATIONAL_METRICS_SQL),
+    "care_plan_metrics": (dash.run_care_plan_metrics, dash.CARE_PLAN_METRICS_SQL),
+    "staff_performance": (dash.run_staff_performance, dash.STAFF_PERFORMANCE_SQL),
+    "engagement_metrics": (dash.run_engagement_metrics, dash.ENGAGEMENT_METRICS_SQL),
+    "entity_summary": (dash.run_entity_summary, dash.ENTITY_SUMMARY_SQL),
+    "temporal_stability": (dash.run_temporal_stability, None),
 }
 
 

@@ -58,7 +58,7 @@ def _norm(v):
             return "0"
         return f"{v:.9g}"
     if isinstance(v, int):
-        return f"{float(v):.9g}" if abs(v) < 2 ** 53 else str(v)
+        return str(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
