@@ -9,6 +9,7 @@ two.  ``python -m carepipe`` runs a job from this catalogue.
 from __future__ import annotations
 
 from carepipe.plans import dashboard as dash
+from carepipe.plans import events as ev
 from carepipe.plans import features
 from carepipe.plans import locations as loc
 from carepipe.plans import monitoring as mon
@@ -76,6 +77,17 @@ JOBS = {
     "engagement_metrics": (dash.run_engagement_metrics, dash.ENGAGEMENT_METRICS_SQL),
     "entity_summary": (dash.run_entity_summary, dash.ENTITY_SUMMARY_SQL),
     "temporal_stability": (dash.run_temporal_stability, None),
+    "event_stream_features": (ev.run_event_stream_features, ev.EVENT_STREAM_FEATURES_SQL),
+    "event_dead_letters": (ev.run_event_dead_letters, ev.EVENT_DEAD_LETTERS_SQL),
+    "event_time_features": (ev.run_event_time_features, ev.EVENT_TIME_FEATURES_SQL),
+    "event_windows_5min": (ev.run_event_windows_5min, ev.EVENT_WINDOWS_5MIN_SQL),
+    "sliding_window_risk": (ev.run_sliding_window_risk, ev.SLIDING_WINDOW_RISK_SQL),
+    "hourly_feature_stats": (ev.run_hourly_feature_stats, ev.HOURLY_FEATURE_STATS_SQL),
+    "location_risk_summary_24h": (ev.run_location_risk_summary_24h, ev.LOCATION_RISK_SUMMARY_24H_SQL),
+    "recent_hotspots": (ev.run_recent_hotspots, ev.RECENT_HOTSPOTS_SQL),
+    "latest_realtime_features": (ev.run_latest_realtime_features, ev.LATEST_REALTIME_FEATURES_SQL),
+    "events_by_hour_of_day": (ev.run_events_by_hour_of_day, ev.EVENTS_BY_HOUR_OF_DAY_SQL),
+    "message_error_monitor": (ev.run_message_error_monitor, ev.MESSAGE_ERROR_MONITOR_SQL),
 }
 
 
