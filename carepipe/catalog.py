@@ -11,10 +11,12 @@ from __future__ import annotations
 from carepipe.plans import dashboard as dash
 from carepipe.plans import events as ev
 from carepipe.plans import features
+from carepipe.plans import feed
 from carepipe.plans import locations as loc
 from carepipe.plans import monitoring as mon
 from carepipe.plans import predictions as pred
 from carepipe.plans import risk_reports as rr
+from carepipe.plans import upserts as ups
 
 JOBS = {
     "inspection_history_stats": (loc.run_inspection_history_stats, loc.INSPECTION_HISTORY_STATS_SQL),
@@ -88,6 +90,13 @@ JOBS = {
     "latest_realtime_features": (ev.run_latest_realtime_features, ev.LATEST_REALTIME_FEATURES_SQL),
     "events_by_hour_of_day": (ev.run_events_by_hour_of_day, ev.EVENTS_BY_HOUR_OF_DAY_SQL),
     "message_error_monitor": (ev.run_message_error_monitor, ev.MESSAGE_ERROR_MONITOR_SQL),
+    "location_feed_parse": (feed.run_location_feed_parse, feed.LOCATION_FEED_PARSE_SQL),
+    "staging_day_load": (feed.run_staging_day_load, feed.STAGING_DAY_LOAD_SQL),
+    "feed_resume_new_ids": (feed.run_feed_resume_new_ids, feed.FEED_RESUME_NEW_IDS_SQL),
+    "batch_location_etl": (feed.run_batch_location_etl, None),
+    "location_upsert": (ups.run_location_upsert, ups.LOCATION_UPSERT_SQL),
+    "provider_upsert": (ups.run_provider_upsert, ups.PROVIDER_UPSERT_SQL),
+    "ml_features_daily": (ups.run_ml_features_daily, ups.ML_FEATURES_DAILY_SQL),
 }
 
 
