@@ -13,6 +13,7 @@ from carepipe.plans import events as ev
 from carepipe.plans import features
 from carepipe.plans import feed
 from carepipe.plans import locations as loc
+from carepipe.plans import ml_prep
 from carepipe.plans import monitoring as mon
 from carepipe.plans import predictions as pred
 from carepipe.plans import risk_reports as rr
@@ -97,6 +98,11 @@ JOBS = {
     "location_upsert": (ups.run_location_upsert, ups.LOCATION_UPSERT_SQL),
     "provider_upsert": (ups.run_provider_upsert, ups.PROVIDER_UPSERT_SQL),
     "ml_features_daily": (ups.run_ml_features_daily, ups.ML_FEATURES_DAILY_SQL),
+    "temporal_split": (ml_prep.run_temporal_split, ml_prep.TEMPORAL_SPLIT_SQL),
+    "stratified_split": (ml_prep.run_stratified_split, None),
+    "standard_scale": (ml_prep.run_standard_scale, ml_prep.STANDARD_SCALE_SQL),
+    "median_impute": (ml_prep.run_median_impute, ml_prep.MEDIAN_IMPUTE_SQL),
+    "label_encode": (ml_prep.run_label_encode, ml_prep.LABEL_ENCODE_SQL),
 }
 
 
