@@ -14,6 +14,7 @@ from carepipe.plans import features
 from carepipe.plans import feed
 from carepipe.plans import locations as loc
 from carepipe.plans import ml_prep
+from carepipe.plans import models as mdl
 from carepipe.plans import monitoring as mon
 from carepipe.plans import predictions as pred
 from carepipe.plans import risk_reports as rr
@@ -103,6 +104,13 @@ JOBS = {
     "standard_scale": (ml_prep.run_standard_scale, ml_prep.STANDARD_SCALE_SQL),
     "median_impute": (ml_prep.run_median_impute, ml_prep.MEDIAN_IMPUTE_SQL),
     "label_encode": (ml_prep.run_label_encode, ml_prep.LABEL_ENCODE_SQL),
+    "train_at_risk_classifier": (mdl.run_train_at_risk_classifier, None),
+    "train_rating_classifier": (mdl.run_train_rating_classifier, None),
+    "cross_validate_models": (mdl.run_cross_validate_models, None),
+    "feature_importance": (mdl.run_feature_importance, None),
+    "batch_risk_scoring": (mdl.run_batch_risk_scoring, None),
+    "risk_explanations": (mdl.run_risk_explanations, None),
+    "select_k_best": (mdl.run_select_k_best, None),
 }
 
 
