@@ -111,6 +111,8 @@ JOBS = {
     "batch_risk_scoring": (mdl.run_batch_risk_scoring, None),
     "risk_explanations": (mdl.run_risk_explanations, None),
     "select_k_best": (mdl.run_select_k_best, None),
+    "dashboard_features": (dash.run_dashboard_features, None),
+    "align_features": (dash.run_align_features, None),
 }
 
 
