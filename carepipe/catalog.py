@@ -18,7 +18,9 @@ from carepipe.plans import models as mdl
 from carepipe.plans import monitoring as mon
 from carepipe.plans import predictions as pred
 from carepipe.plans import risk_reports as rr
+from carepipe.plans import text
 from carepipe.plans import upserts as ups
+from carepipe.streaming import events as stream
 
 JOBS = {
     "inspection_history_stats": (loc.run_inspection_history_stats, loc.INSPECTION_HISTORY_STATS_SQL),
@@ -113,6 +115,9 @@ JOBS = {
     "select_k_best": (mdl.run_select_k_best, None),
     "dashboard_features": (dash.run_dashboard_features, None),
     "align_features": (dash.run_align_features, None),
+    "event_windows_early_firing": (stream.run_event_windows_early_firing, None),
+    "stream_location_etl": (stream.run_stream_location_etl, None),
+    "tfidf_text_features": (text.run_tfidf_text_features, None),
 }
 
 
