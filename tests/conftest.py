@@ -20,7 +20,7 @@ def spark():
     session = build_session(
         master="local[8]", app_name="carepipe-tests", shuffle_partitions=8,
         extra_conf={
-            "spark.driver.memory": "8g",
+            "spark.driver.memory": "8g", "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
             # tests name their own checkpoint folder; clusters set a shared one
             "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
