@@ -118,6 +118,7 @@ JOBS = {
     "event_windows_early_firing": (stream.run_event_windows_early_firing, None),
     "stream_location_etl": (stream.run_stream_location_etl, None),
     "tfidf_text_features": (text.run_tfidf_text_features, None),
+    "permutation_importance": (mdl.run_permutation_importance, None),
 }
 
 
