@@ -63,9 +63,9 @@ def table_freshness(tables: Tables, as_of=AS_OF) -> DataFrame:
 
 TABLE_FRESHNESS_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{name}' AS table_name, max({col}) AS last_update,
-       epoch_us(TIMESTAMPTZ '{AS_OF} 00:00:00+00' - max({col})) / 3600000000.0 AS hours_since_update,
-       epoch_us(TIMESTAMPTZ '{AS_OF} 00:00:00+00' - max({col})) / 3600000000.0 <= 26 AS fresh,
-       greatest(0.0, 1 - epoch_us(TIMESTAMPTZ '{AS_OF} 00:00:00+00' - max({col})) / 3600000000.0 / 48) AS freshness_score
+       (epoch_us(TIMESTAMPTZ '{AS_OF} 00:00:00+00') - epoch_us(max({col}))) / 3600000000.0 AS hours_since_update,
+       (epoch_us(TIMESTAMPTZ '{AS_OF} 00:00:00+00') - epoch_us(max({col}))) / 3600000000.0 <= 26 AS fresh,
+       greatest(0.0, 1 - (epoch_us(TIMESTAMPTZ '{AS_OF} 00:00:00+00') - epoch_us(max({col}))) / 3600000000.0 / 48) AS freshness_score
 FROM {name}""" for name, col in FRESHNESS_SOURCES)
 
 
