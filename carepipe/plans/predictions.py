@@ -270,16 +270,37 @@ QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY f1 DESC, threshold A
 def prediction_runs(predictions: DataFrame, gap_seconds: float = RUN_GAP_SECONDS) -> DataFrame:
     """Tag every prediction row with ``run_start`` of its run.
 
-    Runs are found per location in time order: a row starts a run when the
-    previous row of its location is more than ``gap_seconds`` earlier.
+    A row starts a run when the previous row of its location is more than
+    ``gap_seconds`` earlier.  The ordered scan is cut into (location, day)
+    pieces so a busy location is spread over many tasks:
+
+    * the previous row of a day's first row is the last row of the
+      location's previous day with data (a table of one row per
+      location-day, windowed per location);
+    * rows of a run that started on an earlier day take that day's last
+      run start as carry-in (same small table).
     """
-    by_loc = Window.partitionBy("location_id").orderBy("predicted_at", "prediction_id")
     gap_us = int(gap_seconds * 1_000_000)
-    prev = F.lag(F.unix_micros("predicted_at")).over(by_loc)
-    starts = predictions.withColumn(
-        "_start", F.when(prev.isNull() | (F.unix_micros("predicted_at") - prev > gap_us), F.col("predicted_at")))
-    running = by_loc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return starts.withColumn("run_start", F.last("_start", ignorenulls=True).over(running)).drop("_start")
+    p = predictions.withColumn("_day", F.to_date("predicted_at"))
+    by_loc_day = Window.partitionBy("location_id", "_day").orderBy("predicted_at", "prediction_id")
+    days = Window.partitionBy("location_id").orderBy("_day")
+
+    day_last = (p.groupBy("location_id", "_day").agg(F.max("predicted_at").alias("_day_last"))
+                .withColumn("_prev_day_last", F.lag("_day_last").over(days)).drop("_day_last"))
+    p = p.join(day_last, ["location_id", "_day"])
+    prev = F.coalesce(F.lag("predicted_at").over(by_loc_day), F.col("_prev_day_last"))
+    p = p.withColumn("_start", F.when(prev.isNull() | (F.unix_micros("predicted_at") - F.unix_micros(prev) > gap_us),
+                                      F.col("predicted_at")))
+    running = by_loc_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    p = p.withColumn("_run_in_day", F.last("_start", ignorenulls=True).over(running))
+
+    before = days.rowsBetween(Window.unboundedPreceding, -1)
+    carry = (p.groupBy("location_id", "_day").agg(F.max("_start").alias("_day_last_start"))
+             .withColumn("_carry", F.last("_day_last_start", ignorenulls=True).over(before))
+             .drop("_day_last_start"))
+    return (p.join(carry, ["location_id", "_day"])
+            .withColumn("run_start", F.coalesce("_run_in_day", "_carry"))
+            .drop("_day", "_prev_day_last", "_start", "_run_in_day", "_carry"))
 
 
 def rating_vote_predictions(predictions: DataFrame) -> DataFrame:
