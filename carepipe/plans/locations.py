@@ -494,6 +494,13 @@ def split_valid_invalid(flagged: DataFrame):
     return flagged.where(F.col("is_valid")), flagged.where(~F.col("is_valid"))
 
 
+def write_required_fields_split(snapshots: DataFrame, valid_path: str, invalid_path: str) -> None:
+    """Write valid rows and, to their own table, invalid rows naming their missing fields."""
+    valid, invalid = split_valid_invalid(required_fields_split(snapshots))
+    valid.write.mode("overwrite").parquet(valid_path)
+    invalid.write.mode("overwrite").parquet(invalid_path)
+
+
 REQUIRED_FIELDS_SPLIT_SQL = f"""
 WITH {S.LATEST_LOCATIONS},
 m AS (SELECT locationId AS location_id, list_filter([

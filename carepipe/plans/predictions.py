@@ -414,6 +414,15 @@ FROM j ORDER BY alert_rank LIMIT 20
 """
 
 
+def write_high_risk_alerts(spark, predictions: DataFrame, snapshots: DataFrame, providers: DataFrame,
+                           path: str, day=DAY) -> int:
+    """Replace the day's rows of the high-risk table (partitioned by alert day); returns rows written."""
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    alerts = high_risk_alerts(predictions, snapshots, providers, day).withColumn("alert_day", lit_date(day))
+    alerts.write.mode("overwrite").partitionBy("alert_day").parquet(path)
+    return spark.read.parquet(path).where(F.col("alert_day") == lit_date(day)).count()
+
+
 def rating_trend_direction(predictions: DataFrame) -> DataFrame:
     votes = rating_vote_predictions(predictions).select(
         "location_id", "run_start", "predicted_rating", class_index(F.col("predicted_rating")).alias("idx"))

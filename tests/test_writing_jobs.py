@@ -86,3 +86,66 @@ def test_archive_partitions_predictions(spark, sf001, scratch_dir):
     old, kept = predictions.archive_old_predictions(preds)
     assert counts == {"archived": old.count(), "live": kept.count()}
     assert counts["archived"] + counts["live"] == preds.count()
+
+
+def test_staging_day_refused_above_the_bad_record_limit(spark, scratch_dir):
+    # made-up export lines for the test: two good documents, three broken lines
+    rows = [("exp/2026-12-01/a.ndjson", 1, '{"locationId": "1-1", "name": "A"}'),
+            ("exp/2026-12-01/a.ndjson", 2, '{"locationId": "1-2"'),
+            ("exp/2026-12-01/a.ndjson", 3, 'not json'),
+            ("exp/2026-12-01/a.ndjson", 4, '[{"locationId": "1-3"}, {"name": "no id"}]'),
+            ("exp/2026-12-01/a.ndjson", 5, '   ')]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    staging = os.path.join(scratch_dir, "staging")
+    refused = feed.load_staging_day(spark, lines, "2026-12-01", staging, max_bad=2)
+    assert (refused["good_records"], refused["bad_records"], refused["loaded"]) == (2, 3, False)
+    assert not os.path.exists(staging)
+    accepted = feed.load_staging_day(spark, lines, "2026-12-01", staging, max_bad=3)
+    assert accepted["loaded"] and spark.read.parquet(staging).count() == 2
+
+
+def test_feed_parse_writes_documents_dead_letters_and_counts(spark, sf001, scratch_dir):
+    fd = Tables(spark, sf001).location_feed
+    docs, dead = os.path.join(scratch_dir, "docs"), os.path.join(scratch_dir, "dead")
+    counts = feed.write_feed_parse(spark, fd, docs, dead).collect()
+    assert sum(r["good_rows"] for r in counts) == spark.read.parquet(docs).count()
+    assert sum(r["error_rows"] for r in counts) == spark.read.parquet(dead).count()
+    assert "currentRatings" in spark.read.parquet(docs).columns
+
+
+def test_required_fields_split_tables_cover_rows(spark, odd, scratch_dir):
+    from carepipe.plans import locations
+    snaps = Tables(spark, odd).location_snapshots
+    v, i = os.path.join(scratch_dir, "valid"), os.path.join(scratch_dir, "invalid")
+    locations.write_required_fields_split(snaps, v, i)
+    nv, ni = spark.read.parquet(v).count(), spark.read.parquet(i).count()
+    assert nv + ni == snaps.select("locationId").distinct().count()
+    assert spark.read.parquet(i).where(F.size("missing_fields") == 0).count() == 0
+
+
+def test_daily_collector_stores_and_publishes(spark, sf001, scratch_dir):
+    from carepipe.plans import dashboard
+    store, topic = os.path.join(scratch_dir, "metrics"), os.path.join(scratch_dir, "events")
+    counts = {r["metric_type"]: r["rows"] for r in dashboard.collect_daily_metrics(spark, sf001, store, topic).collect()}
+    assert set(counts) <= {"incidents", "staffing", "care_quality"} and sum(counts.values()) > 0
+    envelopes = spark.read.json(topic)
+    assert envelopes.count() == sum(counts.values())
+    assert {"event_type", "metric_type", "timestamp", "data"} <= set(envelopes.columns)
+
+
+def test_message_counts_cover_messages(spark, sf001):
+    from carepipe.plans import events
+    msgs = Tables(spark, sf001).dashboard_messages
+    c = events.message_counts(msgs).first()
+    assert c["parsed"] + c["invalid"] + c["failed"] == msgs.count()
+    assert c["invalid"] == events.dead_letters(msgs).count()
+
+
+def test_high_risk_alert_rerun_replaces_the_day(spark, sf001, scratch_dir):
+    t = Tables(spark, sf001)
+    path = os.path.join(scratch_dir, "alerts")
+    n1 = predictions.write_high_risk_alerts(spark, t.rating_predictions, t.location_snapshots,
+                                            t.provider_registry, path)
+    n2 = predictions.write_high_risk_alerts(spark, t.rating_predictions, t.location_snapshots,
+                                            t.provider_registry, path)
+    assert n1 == n2 <= 20
