@@ -9,6 +9,7 @@ two.  ``python -m carepipe`` runs a job from this catalogue.
 from __future__ import annotations
 
 from carepipe.plans import dashboard as dash
+from carepipe.plans import engineering as eng
 from carepipe.plans import events as ev
 from carepipe.plans import features
 from carepipe.plans import feed
@@ -119,6 +120,10 @@ JOBS = {
     "stream_location_etl": (stream.run_stream_location_etl, None),
     "tfidf_text_features": (text.run_tfidf_text_features, None),
     "permutation_importance": (mdl.run_permutation_importance, None),
+    "location_engineered_features": (eng.run_location_engineered_features, None),
+    "feature_range_report": (eng.run_feature_range_report, None),
+    "feature_summary": (eng.run_feature_summary, None),
+    "dashboard_rating_assessment": (eng.run_dashboard_rating_assessment, None),
 }
 
 

@@ -35,3 +35,18 @@ def test_batch_scoring_orders_at_risk_locations_higher(spark, sf001):
     bad = scored.where((F.col("risk_score") < 0) | (F.col("risk_score") > 100) | (F.size("top_risk_factors") > 10)
                        | (F.size("recommendations") > 5)).count()
     assert bad == 0
+
+
+def test_saved_at_risk_models_load_and_score(spark, scratch_dir):
+    import os
+
+    from pyspark.ml import PipelineModel
+    from oracle import data_dir
+
+    snaps = Tables(spark, data_dir("sf0.001")).location_snapshots
+    models.train_at_risk_classifier(snaps, model_dir=scratch_dir).collect()
+    rows = models.at_risk_rows(snaps)
+    for name in ("gbt", "random_forest"):
+        loaded = PipelineModel.load(os.path.join(scratch_dir, f"at_risk_{name}"))
+        scored = loaded.transform(rows)
+        assert scored.count() == rows.count()
