@@ -124,6 +124,9 @@ JOBS = {
     "feature_range_report": (eng.run_feature_range_report, None),
     "feature_summary": (eng.run_feature_summary, None),
     "dashboard_rating_assessment": (eng.run_dashboard_rating_assessment, None),
+    "provider_features": (eng.run_provider_features, None),
+    "prediction_risk_levels": (eng.run_prediction_risk_levels, None),
+    "data_quality_severity": (eng.run_data_quality_severity, None),
 }
 
 
