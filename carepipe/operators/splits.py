@@ -1,26 +1,47 @@
 """Reproducible splits without pulling a whole table into one task.
 
-A global position (0-based rank in a total order) is computed by a
-distributed sort followed by ``zipWithIndex``: Spark counts each sorted
-partition, then numbers rows locally with the partition's offset.  No
-unpartitioned window is used.
+Positions in a total order are computed without a global window:
+
+1. each row gets a *bucket* that is monotone in the order (an hour of the
+   time column, or the top bits of a seeded hash);
+2. rows are counted per (group, bucket) -- a table far smaller than the data;
+3. a window over that small table gives each bucket's offset (rows in all
+   lower buckets of the group);
+4. a window partitioned by (group, bucket) numbers the rows inside it.
+
+position = offset + row number - 1.  Everything stays in the JVM.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+HASH_BUCKET_SHIFT = 53  # top 11 bits of a 64-bit hash: 2048 buckets, monotone in the signed hash
+
+
+def ordered_position(df: DataFrame, bucket: Column, order: Sequence[Column], groups: Sequence[str] = (),
+                     name: str = "position") -> DataFrame:
+    """Add the 0-based position of each row within its group in the total order ``order``.
 
-def global_position(df: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:
-    """Add the 0-based position of each row in the total order ``order`` (ties broken by ``order``)."""
-    ordered = df.orderBy(*order)
-    schema = T.StructType(ordered.schema.fields + [T.StructField(name, T.LongType(), False)])
-    rdd = ordered.rdd.zipWithIndex().map(lambda pair: tuple(pair[0]) + (pair[1],))
-    return ordered.sparkSession.createDataFrame(rdd, schema)
+    ``bucket`` must be non-decreasing along ``order``; ``order`` must be a
+    total order (end with a unique key).
+    """
+    groups = list(groups)
+    b = df.withColumn("_bucket", bucket)
+    counts = b.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    lower = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*groups, "_bucket", F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(*groups, "_bucket").orderBy(*order)
+    return (b.join(offsets, [*groups, "_bucket"])
+            .withColumn(name, F.col("_offset") + F.row_number().over(inside) - 1)
+            .drop("_bucket", "_offset"))
+
+
+def _hash(key_col: str, seed: int) -> Column:
+    return F.xxhash64(F.col(key_col), F.lit(seed))
 
 
 def temporal_split(df: DataFrame, time_col: str, key_col: str, train: float = 0.7,
@@ -29,30 +50,31 @@ def temporal_split(df: DataFrame, time_col: str, key_col: str, train: float = 0.
     n = df.count()
     cut_train = int(n * train)
     cut_val = int(n * (train + validation))
-    pos = global_position(df, [F.col(time_col).asc(), F.col(key_col).asc()])
+    hour = F.floor(F.unix_micros(F.col(time_col)) / F.lit(3_600_000_000))
+    pos = ordered_position(df, hour, [F.col(time_col).asc(), F.col(key_col).asc()])
     return pos.withColumn("split", F.when(F.col("position") < cut_train, "train")
                           .when(F.col("position") < cut_val, "validation").otherwise("test")).drop("position")
 
 
+def _label_positions(df: DataFrame, label_col: str, key_col: str, seed: int) -> DataFrame:
+    h = _hash(key_col, seed)
+    return ordered_position(df, F.shiftright(h, HASH_BUCKET_SHIFT), [h.asc(), F.col(key_col).asc()], [label_col])
+
+
 def stratified_split(df: DataFrame, label_col: str, key_col: str, test_fraction: float = 0.2,
                      seed: int = 42) -> DataFrame:
     """'train' / 'test' per label: the first round(test_fraction * c) rows of each label in a seeded
     hash order go to test, so each label's test count is within one half of test_fraction * c."""
-    h = F.xxhash64(F.col(key_col), F.lit(seed))
-    pos = global_position(df, [F.col(label_col).asc(), h.asc(), F.col(key_col).asc()])
-    per_label = pos.groupBy(label_col).agg(F.min("position").alias("_start"), F.count(F.lit(1)).alias("_c"))
+    pos = _label_positions(df, label_col, key_col, seed)
+    sizes = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("_c"))
     # one row per label: broadcast
-    out = pos.join(F.broadcast(per_label), label_col)
-    in_test = (F.col("position") - F.col("_start")) < F.round(F.col("_c") * test_fraction)
-    return out.withColumn("split", F.when(in_test, "test").otherwise("train")).drop("position", "_start", "_c")
+    out = pos.join(F.broadcast(sizes), label_col)
+    in_test = F.col("position") < F.round(F.col("_c") * test_fraction)
+    return out.withColumn("split", F.when(in_test, "test").otherwise("train")).drop("position", "_c")
 
 
 def stratified_folds(df: DataFrame, label_col: str, key_col: str, folds: int = 5, seed: int = 42) -> DataFrame:
     """Assign each row a fold 0..folds-1: round-robin over each label's seeded hash order, so every
     fold holds within one row of 1/folds of each class."""
-    h = F.xxhash64(F.col(key_col), F.lit(seed))
-    pos = global_position(df, [F.col(label_col).asc(), h.asc(), F.col(key_col).asc()])
-    per_label = pos.groupBy(label_col).agg(F.min("position").alias("_start"))
-    out = pos.join(F.broadcast(per_label), label_col)
-    return out.withColumn("fold", ((F.col("position") - F.col("_start")) % folds).cast("int")).drop(
-        "position", "_start")
+    pos = _label_positions(df, label_col, key_col, seed)
+    return pos.withColumn("fold", (F.col("position") % folds).cast("int")).drop("position")

@@ -32,3 +32,20 @@ def test_stratified_folds_balance(spark, odd):
         totals.setdefault(r["label"], []).append(r["count"])
     for counts in totals.values():
         assert max(counts) - min(counts) <= 1
+
+
+def test_ordered_position_matches_sorting(spark):
+    import random
+
+    from carepipe.operators.splits import ordered_position
+    rnd = random.Random(11)
+    # made-up keys: a heavy bucket, ties on the first order column, two groups
+    rows = [(g, rnd.choice([1, 1, 1, 2, 5, 9]), rnd.random(), i) for i, g in
+            enumerate(rnd.choice("ab") for _ in range(500))]
+    df = spark.createDataFrame(rows, "g string, b int, v double, k int")
+    out = ordered_position(df, F.col("b"), [F.col("b"), F.col("v"), F.col("k")], ["g"]).collect()
+    got = {r["k"]: r["position"] for r in out}
+    for g in "ab":
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2], r[3]))
+        for i, r in enumerate(ordered):
+            assert got[r[3]] == i
