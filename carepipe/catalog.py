@@ -72,7 +72,7 @@ JOBS = {
     "weekly_risk_report": (rr.run_weekly_risk_report, None),
     "risk_score_drift": (rr.run_risk_score_drift, rr.RISK_SCORE_DRIFT_SQL),
     "retraining_triggers": (rr.run_retraining_triggers, rr.RETRAINING_TRIGGERS_SQL),
-    "training_features": (features.run_training_features, None),
+    "training_features": (features.run_training_features, features.TRAINING_FEATURES_SQL),
     "incident_metrics_daily": (dash.run_incident_metrics_daily, dash.INCIDENT_METRICS_DAILY_SQL),
     "staffing_metrics": (dash.run_staffing_metrics, dash.STAFFING_METRICS_SQL),
     "care_quality_daily_score": (dash.run_care_quality_daily_score, dash.CARE_QUALITY_DAILY_SCORE_SQL),

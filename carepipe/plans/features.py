@@ -160,3 +160,66 @@ def feature_summary(features: DataFrame) -> DataFrame:
 
 def run_training_features(spark, tables_dir):
     return training_features(Tables(spark, tables_dir).location_snapshots)
+
+
+def _training_features_sql():
+    from carepipe.functions import sqltext as S
+    from carepipe.plans.locations import (
+        INSPECTION_HISTORY_STATS_SQL, PROVIDER_CONTEXT_SQL, REGIONAL_CONTEXT_SQL, SERVICE_COMPLEXITY_SQL,
+    )
+    di = f"date_diff('day', {S.date10('l.lastInspection.date')}, DATE '{AS_OF}')"
+    dr = f"date_diff('day', {S.date10('l.registrationDate')}, DATE '{AS_OF}')"
+    overdue = f"(CASE WHEN {di} > 730 THEN 1 ELSE 0 END)"
+    has_rating = "(CASE WHEN l.currentRatings.overall.rating IS NOT NULL THEN 1 ELSE 0 END)"
+    has_capacity = "(CASE WHEN l.numberOfBeds > 0 THEN 1 ELSE 0 END)"
+    has_inspection = f"(CASE WHEN {S.date10('l.lastInspection.date')} IS NOT NULL THEN 1 ELSE 0 END)"
+    return f"""
+WITH {S.LATEST_LOCATIONS},
+h AS ({INSPECTION_HISTORY_STATS_SQL}),
+p AS ({PROVIDER_CONTEXT_SQL}),
+r AS ({REGIONAL_CONTEXT_SQL}),
+c AS ({SERVICE_COMPLEXITY_SQL})
+SELECT l.locationId AS location_id, l.name, l.providerId AS provider_id,
+       coalesce(l.numberOfBeds, 0) AS bed_capacity,
+       CASE WHEN l.numberOfBeds >= 60 THEN 4 WHEN l.numberOfBeds >= 40 THEN 3 WHEN l.numberOfBeds >= 20 THEN 2
+            WHEN l.numberOfBeds > 0 THEN 1 ELSE 0 END AS facility_size_numeric,
+       coalesce({di}, 9999) AS days_since_inspection, coalesce({dr}, 0) AS days_since_registration,
+       {overdue} AS inspection_overdue,
+       coalesce(h.inspection_count, 1) AS inspection_history_count,
+       coalesce(h.avg_rating_score, 3.0) AS historical_performance,
+       coalesce(h.rating_volatility, 0.5) AS performance_consistency,
+       coalesce(h.unique_inspection_dates, 1) AS inspection_frequency,
+       CASE WHEN h.rating_volatility > 1.0 THEN 1 ELSE 0 END AS performance_unstable,
+       coalesce(c.total_service_complexity, 3) AS service_complexity_score,
+       coalesce(c.weighted_service_complexity, 3.0) AS weighted_service_complexity,
+       coalesce(len(l.regulatedActivities), 1) AS regulated_activities_count,
+       coalesce(len(l.specialisms), 0) AS specialisms_count,
+       coalesce(p.location_count, 1) AS provider_scale, coalesce(p.avg_rating, 3.0) AS provider_reputation,
+       coalesce(p.region_count, 1) AS provider_diversity, coalesce(p.total_beds, l.numberOfBeds) AS provider_total_capacity,
+       coalesce(p.rating_consistency, 0.5) AS provider_rating_consistency,
+       coalesce(r.avg_rating, 3.0) AS regional_avg_rating, coalesce(r.risk_rate, 0.3) AS regional_risk_rate,
+       coalesce(r.avg_beds, 30.0) AS regional_avg_beds, coalesce(r.avg_activities, 3.0) AS regional_avg_service_complexity,
+       l.region, l.localAuthority AS local_authority, l.organisationType AS organisation_type, l.type AS location_type,
+       coalesce(c.total_service_complexity, 3) * coalesce(p.location_count, 1) AS complexity_scale_interaction,
+       {overdue} * coalesce(r.risk_rate, 0.3) AS inspection_regional_risk,
+       CASE WHEN {di} > 1095 THEN 0.9 WHEN {di} > 730 THEN 0.6 WHEN {di} > 365 THEN 0.3 ELSE 0.1 END
+         AS inspection_overdue_risk_score,
+       l.currentRatings.safe.rating AS safe_rating, l.currentRatings.effective.rating AS effective_rating,
+       l.currentRatings.caring.rating AS caring_rating, l.currentRatings.responsive.rating AS responsive_rating,
+       l.currentRatings.wellLed.rating AS well_led_rating,
+       {S.score('l.currentRatings.overall.rating')} AS overall_rating_numeric,
+       l.currentRatings.overall.rating AS overall_rating_text,
+       {has_rating} AS has_rating, {has_capacity} AS has_capacity, {has_inspection} AS has_inspection_date,
+       ({has_rating} + {has_capacity} + {has_inspection} + (CASE WHEN l.region IS NOT NULL THEN 1 ELSE 0 END)
+        + (CASE WHEN l.localAuthority IS NOT NULL THEN 1 ELSE 0 END)) / 5.0 AS feature_completeness_score
+FROM latest l
+LEFT JOIN h ON h.location_id = l.locationId
+LEFT JOIN p ON p.provider_id = l.providerId
+LEFT JOIN r ON r.region = l.region
+LEFT JOIN c ON c.location_id = l.locationId
+WHERE l.currentRatings.overall.rating IS NOT NULL AND l.region IS NOT NULL
+  AND (l.numberOfBeds IS NULL OR l.numberOfBeds >= 0)
+"""
+
+
+TRAINING_FEATURES_SQL = _training_features_sql()
