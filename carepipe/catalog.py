@@ -83,7 +83,7 @@ JOBS = {
     "staff_performance": (dash.run_staff_performance, dash.STAFF_PERFORMANCE_SQL),
     "engagement_metrics": (dash.run_engagement_metrics, dash.ENGAGEMENT_METRICS_SQL),
     "entity_summary": (dash.run_entity_summary, dash.ENTITY_SUMMARY_SQL),
-    "temporal_stability": (dash.run_temporal_stability, None),
+    "temporal_stability": (dash.run_temporal_stability, dash.TEMPORAL_STABILITY_SQL),
     "event_stream_features": (ev.run_event_stream_features, ev.EVENT_STREAM_FEATURES_SQL),
     "event_dead_letters": (ev.run_event_dead_letters, ev.EVENT_DEAD_LETTERS_SQL),
     "event_time_features": (ev.run_event_time_features, ev.EVENT_TIME_FEATURES_SQL),
@@ -122,11 +122,11 @@ JOBS = {
     "permutation_importance": (mdl.run_permutation_importance, None),
     "location_engineered_features": (eng.run_location_engineered_features, None),
     "feature_range_report": (eng.run_feature_range_report, None),
-    "feature_summary": (eng.run_feature_summary, None),
+    "feature_summary": (eng.run_feature_summary, eng.FEATURE_SUMMARY_SQL),
     "dashboard_rating_assessment": (eng.run_dashboard_rating_assessment, None),
-    "provider_features": (eng.run_provider_features, None),
+    "provider_features": (eng.run_provider_features, eng.PROVIDER_FEATURES_SQL),
     "prediction_risk_levels": (eng.run_prediction_risk_levels, None),
-    "data_quality_severity": (eng.run_data_quality_severity, None),
+    "data_quality_severity": (eng.run_data_quality_severity, eng.DATA_QUALITY_SEVERITY_SQL),
 }
 
 
