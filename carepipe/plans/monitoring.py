@@ -155,17 +155,24 @@ DUPLICATE_SOURCES = (
 )
 
 
+def distinct_row_count(df: DataFrame) -> DataFrame:
+    """One row: the number of distinct whole rows (nulls equal).
+
+    Rows are compared through a SHA-256 digest of their JSON with
+    microsecond timestamps (all rows share one schema, so the JSON is
+    canonical): only 64-character digests are shuffled, not payloads.
+    """
+    row_json = F.to_json(F.struct(*[F.col(c) for c in df.columns]),
+                         {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    return df.select(F.sha2(row_json, 256).alias("_row")).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+
+
 def duplicate_counts(tables: Tables) -> DataFrame:
     parts = []
     for name, id_col in DUPLICATE_SOURCES:
         df = getattr(tables, name)
         ids = df.agg(F.count(F.lit(1)).alias("total_rows"), F.countDistinct(id_col).alias("distinct_ids"))
-        # distinct whole rows, compared through a SHA-256 digest of the row's JSON (all rows share one
-        # schema, so the JSON is canonical): only 64-character digests are shuffled, not payloads
-        row_json = F.to_json(F.struct(*[F.col(c) for c in df.columns]),
-                             {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
-        digest = F.sha2(row_json, 256)
-        whole = df.select(digest.alias("_row")).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+        whole = distinct_row_count(df)
         parts.append(ids.crossJoin(whole).select(
             F.lit(name).alias("table_name"), "total_rows", "distinct_ids",
             (F.col("total_rows") - F.col("distinct_ids")).alias("duplicate_ids"),

@@ -65,3 +65,15 @@ def test_average_rank_splits_ties(spark):
     df = spark.createDataFrame(rows, "model string, feature string, importance double")
     got = {r["feature"]: r["mean_rank"] for r in average_importance_rank(df).collect()}
     assert got == {"x": 2.0, "y": (2.5 + 1) / 2, "z": (2.5 + 2) / 2}
+
+
+def test_distinct_rows_see_microseconds_and_nulls(spark):
+    import datetime as dt
+
+    from carepipe.plans.monitoring import distinct_row_count
+    t = dt.datetime(2026, 1, 1, 0, 0, 0, 1)
+    # made-up rows: an exact copy, a microsecond difference, null versus empty string
+    rows = [("a", t, None), ("a", t, None), ("a", t + dt.timedelta(microseconds=1), None), ("a", t, ""),
+            ("a", t, "x")]
+    df = spark.createDataFrame(rows, "id string, ts timestamp, v string")
+    assert distinct_row_count(df).first()["distinct_rows"] == 4
