@@ -127,6 +127,7 @@ JOBS = {
     "provider_features": (eng.run_provider_features, eng.PROVIDER_FEATURES_SQL),
     "prediction_risk_levels": (eng.run_prediction_risk_levels, None),
     "data_quality_severity": (eng.run_data_quality_severity, eng.DATA_QUALITY_SEVERITY_SQL),
+    "scoring_vectors": (eng.run_scoring_vectors, None),
 }
 
 
