@@ -120,7 +120,7 @@ JOBS = {
     "stream_location_etl": (stream.run_stream_location_etl, None),
     "tfidf_text_features": (text.run_tfidf_text_features, None),
     "permutation_importance": (mdl.run_permutation_importance, None),
-    "location_engineered_features": (eng.run_location_engineered_features, None),
+    "location_engineered_features": (eng.run_location_engineered_features, eng.LOCATION_ENGINEERED_FEATURES_SQL),
     "feature_range_report": (eng.run_feature_range_report, None),
     "feature_summary": (eng.run_feature_summary, eng.FEATURE_SUMMARY_SQL),
     "dashboard_rating_assessment": (eng.run_dashboard_rating_assessment, None),
