@@ -125,7 +125,7 @@ JOBS = {
     "feature_summary": (eng.run_feature_summary, eng.FEATURE_SUMMARY_SQL),
     "dashboard_rating_assessment": (eng.run_dashboard_rating_assessment, None),
     "provider_features": (eng.run_provider_features, eng.PROVIDER_FEATURES_SQL),
-    "prediction_risk_levels": (eng.run_prediction_risk_levels, None),
+    "prediction_risk_levels": (eng.run_prediction_risk_levels, eng.PREDICTION_RISK_LEVELS_SQL),
     "data_quality_severity": (eng.run_data_quality_severity, eng.DATA_QUALITY_SEVERITY_SQL),
     "scoring_vectors": (eng.run_scoring_vectors, None),
 }
