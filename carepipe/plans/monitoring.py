@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepipe.functions import sqltext as S
-from carepipe.functions.dates import as_date, hours_between, lit_date, lit_timestamp, utc_date
+from carepipe.functions.dates import as_date, hours_between, lit_timestamp, utc_date
 from carepipe.functions.ratings import current_rating
 from carepipe.plans.locations import (
     AS_OF, care_home_columns, latest_locations, location_quality_validation, quality_issues,

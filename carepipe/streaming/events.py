@@ -16,12 +16,9 @@ checkpoints, watermarks and sinks:
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepipe.functions.dates import lit_timestamp
 from carepipe.operators.dedupe import latest_per_key
 from carepipe.plans import events as ev
 from carepipe.plans import feed as fd
