@@ -115,7 +115,7 @@ JOBS = {
     "risk_explanations": (mdl.run_risk_explanations, None),
     "select_k_best": (mdl.run_select_k_best, None),
     "dashboard_features": (dash.run_dashboard_features, dash.DASHBOARD_FEATURES_SQL),
-    "align_features": (dash.run_align_features, None),
+    "align_features": (dash.run_align_features, dash.ALIGN_FEATURES_SQL),
     "event_windows_early_firing": (stream.run_event_windows_early_firing, None),
     "stream_location_etl": (stream.run_stream_location_etl, None),
     "tfidf_text_features": (text.run_tfidf_text_features, None),
