@@ -128,6 +128,7 @@ JOBS = {
     "prediction_risk_levels": (eng.run_prediction_risk_levels, eng.PREDICTION_RISK_LEVELS_SQL),
     "data_quality_severity": (eng.run_data_quality_severity, eng.DATA_QUALITY_SEVERITY_SQL),
     "scoring_vectors": (eng.run_scoring_vectors, None),
+    "training_ready": (features.run_training_ready, features.TRAINING_READY_SQL),
 }
 
 

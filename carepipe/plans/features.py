@@ -223,3 +223,13 @@ WHERE l.currentRatings.overall.rating IS NOT NULL AND l.region IS NOT NULL
 
 
 TRAINING_FEATURES_SQL = _training_features_sql()
+
+TRAINING_READY_SQL = f"""
+WITH f AS ({TRAINING_FEATURES_SQL})
+SELECT * FROM f
+WHERE overall_rating_numeric IS NOT NULL AND feature_completeness_score >= 0.6 AND bed_capacity > 0
+"""
+
+
+def run_training_ready(spark, tables_dir):
+    return training_ready(training_features(Tables(spark, tables_dir).location_snapshots))
