@@ -116,12 +116,12 @@ JOBS = {
     "select_k_best": (mdl.run_select_k_best, None),
     "dashboard_features": (dash.run_dashboard_features, dash.DASHBOARD_FEATURES_SQL),
     "align_features": (dash.run_align_features, dash.ALIGN_FEATURES_SQL),
-    "event_windows_early_firing": (stream.run_event_windows_early_firing, None),
+    "event_windows_early_firing": (stream.run_event_windows_early_firing, stream.EARLY_FIRING_PANES_SQL),
     "stream_location_etl": (stream.run_stream_location_etl, None),
     "tfidf_text_features": (text.run_tfidf_text_features, None),
     "permutation_importance": (mdl.run_permutation_importance, None),
     "location_engineered_features": (eng.run_location_engineered_features, eng.LOCATION_ENGINEERED_FEATURES_SQL),
-    "feature_range_report": (eng.run_feature_range_report, None),
+    "feature_range_report": (eng.run_feature_range_report, eng.FEATURE_RANGE_REPORT_SQL),
     "feature_summary": (eng.run_feature_summary, eng.FEATURE_SUMMARY_SQL),
     "dashboard_rating_assessment": (eng.run_dashboard_rating_assessment, eng.DASHBOARD_RATING_ASSESSMENT_SQL),
     "provider_features": (eng.run_provider_features, eng.PROVIDER_FEATURES_SQL),

@@ -155,3 +155,18 @@ def run_stream_location_etl(spark, tables_dir):
         "day", F.try_to_date(F.regexp_extract("file_name", fd.DAY_IN_PATH, 1)))
     docs = parsed.where(F.col("error").isNull()).select("day", "doc.*")
     return fd.enrich_documents(docs, keep=("day",))
+
+
+def _early_firing_panes_sql():
+    return f"""
+WITH {ev.FEATURES_SQL},
+p AS (SELECT *, to_timestamp(floor(epoch_us(event_time) / 300000000) * 300) AS window_start,
+             to_timestamp((floor(epoch_us(publish_time) / 60000000) + 1) * 60) AS pane_end FROM feat)
+SELECT location_id, window_start, window_start + INTERVAL 5 MINUTE AS window_end, pane_end, count(*) AS event_count,
+       avg(risk_score) AS avg_risk_score, avg(complexity_score) AS avg_complexity_score,
+       max(event_time) AS latest_event_time
+FROM p GROUP BY location_id, window_start, pane_end
+"""
+
+
+EARLY_FIRING_PANES_SQL = _early_firing_panes_sql()
