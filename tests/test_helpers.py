@@ -77,3 +77,14 @@ def test_distinct_rows_see_microseconds_and_nulls(spark):
             ("a", t, "x")]
     df = spark.createDataFrame(rows, "id string, ts timestamp, v string")
     assert distinct_row_count(df).first()["distinct_rows"] == 4
+
+
+def test_feature_category_importance(spark):
+    from carepipe.plans.models import feature_category_importance
+    rows = [("m", "days_since_inspection", 0.4), ("m", "overdue_inspection", 0.2), ("m", "safe_at_risk", 0.1),
+            ("m", "number_of_beds", 0.2), ("m", "total_service_complexity", 0.1), ("m", "mystery", 0.0)]
+    df = spark.createDataFrame(rows, "model string, feature string, importance double")
+    got = {r["category"]: (round(r["mean_importance"], 9), r["features"])
+           for r in feature_category_importance(df).collect()}
+    assert got == {"inspection": (0.3, 2), "domain_rating": (0.1, 1), "capacity": (0.2, 1), "service": (0.1, 1),
+                   "other": (0.0, 1)}
