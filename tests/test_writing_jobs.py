@@ -1,5 +1,6 @@
 """Jobs that write tables: merge laws, output covers, load gates and resume."""
 
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -149,3 +150,26 @@ def test_high_risk_alert_rerun_replaces_the_day(spark, sf001, scratch_dir):
     n2 = predictions.write_high_risk_alerts(spark, t.rating_predictions, t.location_snapshots,
                                             t.provider_registry, path)
     assert n1 == n2 <= 20
+
+
+def test_derived_metrics_rules(spark):
+    # made-up location documents for the test
+    rows = [("1-1", "London", "SW1A 1AA", 120, "2020-01-01", "2026-01-01", "Good", "Good", "Good", "Good", "Good"),
+            ("1-2", "", "", 0, None, None, "Good", None, None, None, None),
+            ("1-3", "Midvale", "yo1 7hh", 60, "2026-12-31", "2026-12-31", "Outstanding", "Inadequate", None, None, None)]
+    lines = [(f"exp/2026-12-01/x.ndjson", i + 1, json.dumps({
+        "locationId": r[0], "region": r[1], "postalCode": r[2], "numberOfBeds": r[3], "registrationDate": r[4],
+        "lastInspection": {"date": r[5]},
+        "currentRatings": {"safe": {"rating": r[6]}, "effective": {"rating": r[7]}, "caring": {"rating": r[8]},
+                           "wellLed": {"rating": r[9]}, "responsive": {"rating": r[10]}}})) for i, r in enumerate(rows)]
+    df = feed.batch_location_etl(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
+    got = {r["location_id"]: r for r in df.collect()}
+    a, b, c = got["1-1"], got["1-2"], got["1-3"]
+    assert (a["regional_care_home_density"], a["urban_rural_indicator"], a["theoretical_staff_ratio"]) == ("high", "urban", 0.5)
+    assert a["rating_consistency_score"] == 1.0 and a["service_complexity_score"] == 2.0
+    assert a["inspection_to_registration_ratio"] == 365 / 2557
+    assert (b["regional_care_home_density"], b["urban_rural_indicator"], b["theoretical_staff_ratio"]) == (None, None, None)
+    assert b["rating_consistency_score"] is None and b["inspection_to_registration_ratio"] is None
+    assert c["urban_rural_indicator"] == "rural" and c["service_complexity_score"] == 1.0
+    assert c["inspection_to_registration_ratio"] == 1.0
+    assert abs(c["rating_consistency_score"] - (1 - 1.5 / 2.5)) < 1e-12
