@@ -88,3 +88,18 @@ def test_feature_category_importance(spark):
            for r in feature_category_importance(df).collect()}
     assert got == {"inspection": (0.3, 2), "domain_rating": (0.1, 1), "capacity": (0.2, 1), "service": (0.1, 1),
                    "other": (0.0, 1)}
+
+
+def test_csv_dataset_and_table_fallback(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "csv")
+    os.makedirs(path)
+    # made-up training rows for the test, split over two files
+    for i, body in enumerate(["a,b\n1,x\n2,y\n", "a,b\n3,z\n"]):
+        with open(os.path.join(path, f"part{i}.csv"), "w") as fh:
+            fh.write(body)
+    typed = files.read_csv_dataset(spark, path, "a INT, b STRING")
+    assert sorted(tuple(r) for r in typed.collect()) == [(1, "x"), (2, "y"), (3, "z")]
+    inferred = files.read_csv_dataset(spark, path)
+    assert dict(inferred.dtypes)["a"] == "int"
+    typed.createOrReplaceTempView("basic_rows")
+    assert files.read_table_or_fallback(spark, "no_such_table", "basic_rows").count() == 3
