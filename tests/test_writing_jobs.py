@@ -173,3 +173,17 @@ def test_derived_metrics_rules(spark):
     assert c["urban_rural_indicator"] == "rural" and c["service_complexity_score"] == 1.0
     assert c["inspection_to_registration_ratio"] == 1.0
     assert abs(c["rating_consistency_score"] - (1 - 1.5 / 2.5)) < 1e-12
+
+
+def test_feature_table_rebuilt_from_merged_tables(spark, sf001, scratch_dir):
+    t = Tables(spark, sf001)
+    locs, provs = os.path.join(scratch_dir, "locations"), os.path.join(scratch_dir, "providers")
+    work, feats = os.path.join(scratch_dir, "work"), os.path.join(scratch_dir, "features")
+    upserts.upsert_locations(spark, t.location_snapshots, locs, work)
+    upserts.upsert_providers(spark, t.provider_registry, provs, work)
+    n1 = upserts.rebuild_feature_table(spark, t.location_snapshots, locs, provs, feats)
+    n2 = upserts.rebuild_feature_table(spark, t.location_snapshots, locs, provs, feats)
+    expected = upserts.ml_features_daily(t.location_snapshots, t.provider_registry)
+    assert n1 == n2 == expected.count()
+    assert sorted(map(tuple, spark.read.parquet(feats).collect()), key=str) == sorted(
+        map(tuple, expected.collect()), key=str)
