@@ -50,3 +50,17 @@ def test_saved_at_risk_models_load_and_score(spark, scratch_dir):
         loaded = PipelineModel.load(os.path.join(scratch_dir, f"at_risk_{name}"))
         scored = loaded.transform(rows)
         assert scored.count() == rows.count()
+
+
+def test_risk_assessments_written_per_day(spark, scratch_dir):
+    import os
+
+    from oracle import data_dir
+
+    snaps = Tables(spark, data_dir("sf0.001")).location_snapshots
+    path = os.path.join(scratch_dir, "assessments")
+    counts = {r["risk_level"]: r["locations"] for r in models.write_risk_assessments(spark, snaps, path).collect()}
+    stored = spark.read.parquet(path)
+    assert "assessment_date" in stored.columns
+    assert sum(counts.values()) == stored.count() == models.batch_risk_scoring(snaps).count()
+    assert set(counts) <= {"HIGH", "MEDIUM", "LOW", "FAILED"}
