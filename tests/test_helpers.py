@@ -103,3 +103,11 @@ def test_csv_dataset_and_table_fallback(spark, scratch_dir):
     assert dict(inferred.dtypes)["a"] == "int"
     typed.createOrReplaceTempView("basic_rows")
     assert files.read_table_or_fallback(spark, "no_such_table", "basic_rows").count() == 3
+
+
+def test_overwrite_evolving_replaces_and_widens(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "features")
+    files.overwrite_evolving(spark.createDataFrame([(1,)], "a int"), path)
+    files.overwrite_evolving(spark.createDataFrame([(2, "new")], "a int, b string"), path)
+    df = files.read_evolving(spark, path)
+    assert df.columns == ["a", "b"] and [tuple(r) for r in df.collect()] == [(2, "new")]
