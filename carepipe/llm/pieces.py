@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from carepipe.llm.texts import find_words, map_texts, mix
+from carepipe.llm.texts import Words, find_words, map_texts, mix, stretched
 from carepipe.sources.tables import read_table
 
 MARK = "▁"
@@ -158,12 +158,6 @@ def load_codec(model_file: str) -> PieceCodec:
     return PieceCodec(pieces, ranks, [at[f"<0x{b:02X}>"] for b in range(256)])
 
 
-def gather(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Positions of runs that start at ``starts``, one run after the other."""
-    ends = np.cumsum(counts)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - counts), counts)
-
-
 class SliceEncoder:
     """Encodes slices of texts; words met before in the process are not encoded again."""
 
@@ -181,8 +175,6 @@ class SliceEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all texts in a row, and where each text's start."""
-        from carepipe.llm.texts import Words
-
         if len(self.known) > CACHED_WORDS:
             self.__init__(self.codec)
         text = find_words(texts)
@@ -208,7 +200,7 @@ class SliceEncoder:
         entry = np.fromiter(map(self.known.__getitem__, distinct.tolist()), np.int64, len(distinct))[index]
         counts = self.starts[entry + 1] - self.starts[entry]
         ends = np.concatenate([[0], np.cumsum(counts)])
-        return self.flat[gather(self.starts[entry], counts)], ends[bounds]
+        return self.flat[stretched(self.starts[entry], counts)], ends[bounds]
 
 
 def decode_tokens(codec: PieceCodec, tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -216,7 +208,7 @@ def decode_tokens(codec: PieceCodec, tokens: np.ndarray, offsets: np.ndarray) ->
     data, starts = codec.spelled
     sizes = starts[tokens + 1] - starts[tokens]
     ends = np.concatenate([[0], np.cumsum(sizes)])[offsets]
-    text = data[gather(starts[tokens], sizes)]
+    text = data[stretched(starts[tokens], sizes)]
     full = np.diff(ends) > 0
     keep = np.ones(len(text), bool)
     keep[ends[:-1][full]] = False  # the mark before the text

@@ -110,6 +110,12 @@ def run_starts(bounds: np.ndarray, size: int) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(bounds[:-1] - (ends - counts), counts)
 
 
+def stretched(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, one stretch after the other."""
+    ends = np.cumsum(counts)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - counts), counts)
+
+
 def repeated(keys: np.ndarray) -> np.ndarray:
     """Whether each key occurs more than once."""
     order = np.argsort(keys)
