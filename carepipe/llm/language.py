@@ -9,6 +9,7 @@ when languages are predicted.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -166,8 +167,8 @@ def window_places(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return row, offsets[:-1][row] + start, at - start
 
 
-def identify_languages(docs: DataFrame, net: LanguageNetwork) -> DataFrame:
-    """Predict the language of every text of (doc_id, text); other columns are ignored.
+def identify_languages(docs: DataFrame, net: LanguageNetwork, carry: Sequence[str] = ()) -> DataFrame:
+    """Predict the language of every text of (doc_id, text); of other columns only those to ``carry`` stay.
 
     Returns one row per row of ``docs`` with the language, its mean probability over
     all bytes and the share of bytes that look like another language.  Texts that
@@ -201,7 +202,8 @@ def identify_languages(docs: DataFrame, net: LanguageNetwork) -> DataFrame:
                 "mixed_share": np.where(has, 1 - votes[pick] / size, 0.0) if known else np.zeros(n)}
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
-    return map_texts(docs.select("doc_id", "text", letters), predict, SCHEMA)
+    return map_texts(docs.select("*", letters).select("doc_id", "text", "has_letter", *set(carry) - {"text"}),
+                     predict, SCHEMA, carry=carry)
 
 
 def in_fold(fold: int = 0, folds: int = 5) -> Column:

@@ -11,6 +11,7 @@ stretches against it; a run with an earlier occurrence is removed.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -227,8 +228,10 @@ def cut_spans(batch: pa.RecordBatch) -> dict:
             "text": pc.if_else(batch["text"].is_null(), pa.scalar(None, pa.large_string()), text)}
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Remove passages of 20 words and more that occur earlier in (doc_id, text); other columns are ignored.
+def remove_repeats(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Remove passages of 20 words and more that occur earlier in (doc_id, text).
+
+    Of other columns only those to ``carry`` stay.
 
     Earlier means in a document with a smaller id, or before in the same document; a
     null id comes first.  Returns one row per row of ``docs``: the number of words and
@@ -236,11 +239,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     one document, and each loses what any of them loses.  A null text stays null.
     """
     slots = slot_count(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", *carry)
     dealt = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(int(NO_ID)))).repartition("doc_id")
-    spans = repeated_spans(dealt.join(repeated_anchors(docs, slots), "doc_id"), slots)
+    spans = repeated_spans(dealt.join(repeated_anchors(docs.select("doc_id", "text"), slots), "doc_id"), slots)
     cut = map_texts(dealt.join(spans, "doc_id", "left"), cut_spans,
-                    "doc_id bigint, n_words bigint, n_removed bigint, text string")
+                    "doc_id bigint, n_words bigint, n_removed bigint, text string", carry=carry)
     return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(int(NO_ID))))
 
 

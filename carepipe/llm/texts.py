@@ -9,13 +9,15 @@ memory follows the slice (or its one longest text), not the batch.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
 LONG_WORD = 256  # bytes from which a word is hashed on its own
@@ -140,19 +142,21 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
 
 
 def map_texts(docs: DataFrame, make: Callable[[pa.RecordBatch], dict], schema: str,
-              text: str = "text") -> DataFrame:
-    """Rows that ``make`` returns, as columns by name, for each slice of ``docs``."""
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
+              text: str = "text", carry: Sequence[str] = ()) -> DataFrame:
+    """Rows that ``make`` returns, as columns by name, for each slice of ``docs``.
 
-    arrow = to_arrow_schema(StructType.fromDDL(schema))
+    Columns to ``carry`` are taken over as they are; then ``make`` must return as many
+    rows as it gets.
+    """
+    schema = StructType(StructType.fromDDL(schema).fields + [docs.schema[c] for c in carry])
+    arrow = to_arrow_schema(schema)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, text):
-                columns = make(piece)
+                columns = make(piece) | {c: piece[c] for c in carry}
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[f.name], f.type) if not isinstance(columns[f.name], pa.Array)
-                     else columns[f.name].cast(f.type) for f in arrow], schema=arrow)
+                    [columns[f.name].cast(f.type) if isinstance(columns[f.name], pa.Array)
+                     else pa.array(columns[f.name], f.type) for f in arrow], schema=arrow)
 
     return docs.mapInArrow(mapped, schema)
