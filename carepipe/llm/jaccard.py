@@ -38,8 +38,7 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 
     A text with fewer words than a shingle has all of them as its one shingle.
     """
-    words = find_words(texts)
-    words.data = LOWER[words.data]
+    words = find_words(texts, LOWER)
     hashes = words.hashes()
     grams = runs(hashes, SHINGLE)
     sets = []
@@ -153,9 +152,12 @@ def shared_signatures(docs: DataFrame, slots: int) -> DataFrame:
 
 
 def sketch_distance(one: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Differing bits of a sketch and rows of sketches of its size or larger."""
-    folded = np.bitwise_xor.reduce(others.reshape(len(others), -1, len(one)), axis=1)
-    return np.bitwise_count(folded ^ one).sum(1, dtype=np.int64)
+    """Bits in which a sketch differs from rows of sketches, at the smaller of both sizes."""
+    size = min(len(one), others.shape[1])
+    one = np.bitwise_xor.reduce(one.reshape(-1, size), axis=0)
+    if others.shape[1] > size:
+        others = np.bitwise_xor.reduce(others.reshape(len(others), -1, size), axis=1)
+    return np.bitwise_count((others ^ one).view(np.uint64)).sum(1, dtype=np.int64)
 
 
 def near_by_sketch(pairs: DataFrame) -> DataFrame:
@@ -166,8 +168,8 @@ def near_by_sketch(pairs: DataFrame) -> DataFrame:
         for batch in batches:
             flags = []
             for n, x, m, y in zip(*(batch[c].to_pylist() for c in ("a_size", "a_sketch", "b_size", "b_sketch"))):
-                x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
-                flags.append(bool(sketch_distance(x, y[None])[0] <= (n + m) // 9))
+                distance = sketch_distance(np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)[None])
+                flags.append(bool(distance[0] <= (n + m) // 9))
             yield batch.select(kept).filter(pa.array(flags, pa.bool_()))
 
     return pairs.where("5 * least(a_size, b_size) >= 4 * greatest(a_size, b_size)").mapInArrow(
@@ -199,36 +201,45 @@ def check_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFr
 
 
 def unlinked_pairs(members: DataFrame, linked: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of classes in a common group, not yet connected, that may be similar."""
+    """Pairs (a, b) of classes in a common group, not yet connected, that may be similar.
+
+    A large group is compared block by block.  Classes may share many groups; their
+    pair comes from the first of these.
+    """
     placed = members.join(linked.select(F.col("node").alias("a"), "low"), "a", "left").select(
         "group", "a", F.coalesce("low", "a").alias("root"))
     open_groups = placed.groupBy("group").agg(F.min("root").alias("r"), F.max("root").alias("s"),
                                               F.count("*").alias("n")).where("r != s").select("group", "n")
+    placed = settle(placed.join(open_groups, "group"))
+    known = placed.groupBy("a").agg(F.collect_list("group").alias("groups")).join(
+        classes.select(F.col("kind").alias("a"), "n_shingles", "sketch"), "a")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    mine = F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int")
-    rows = (placed.join(open_groups, "group").withColumn("blocks", blocks).withColumn("mine", mine)
-            .join(classes.select(F.col("kind").alias("a"), "n_shingles", "sketch"), "a")
-            .withColumn("theirs", F.explode(F.expr("sequence(0, blocks - 1)")))
-            .select("group", F.least("mine", "theirs").alias("i"), F.greatest("mine", "theirs").alias("j"),
-                    "a", "root", "n_shingles", "sketch"))
+    rows = (placed.withColumn("blocks", blocks)
+            .withColumn("block", F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int")).join(known, "a")
+            .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+            .select("group", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                    "block", "a", "root", "n_shingles", "sketch", "groups"))
 
     def compare(table: pa.Table) -> pa.Table:
-        kind, root, size = (table[c].to_numpy() for c in ("a", "root", "n_shingles"))
+        kind, root, size, block = (table[c].to_numpy() for c in ("a", "root", "n_shingles", "block"))
+        here, one_block = table["group"][0].as_py(), table["i"][0] == table["j"][0]
+        groups = [set(x) for x in table["groups"].to_pylist()]
         sketches = [np.frombuffer(x, np.uint8) for x in table["sketch"].to_pylist()]
-        order = np.argsort([len(x) for x in sketches], kind="stable")
-        width = np.array([len(sketches[i]) for i in order])
-        pairs = []
-        for at in np.unique(width, return_index=True)[1].tolist():
-            alike_width = order[width == width[at]]
-            for w in (width[at], 2 * width[at]):  # similar sets have sketches of the same or the next size
-                others = order[width == w]
-                if not len(others):
-                    continue
-                rows = np.stack([sketches[i] for i in others])
-                for i in alike_width.tolist():
-                    near = (root[others] != root[i]) & (sketch_distance(sketches[i], rows) <= (size[others] + size[i]) // 9)
-                    pairs += [(min(kind[i], kind[k]), max(kind[i], kind[k])) for k in others[near]]
-        a, b = zip(*set(pairs)) if pairs else ((), ())
+        width = np.array([len(x) for x in sketches])
+        rows = {w: (at := np.flatnonzero(width == w), np.stack([sketches[i] for i in at]))
+                for w in np.unique(width).tolist()}
+        roots, count = np.unique(root, return_counts=True)
+        pairs = set()
+        for i in np.flatnonzero(root != roots[count.argmax()]).tolist():  # one of an unconnected pair at least
+            for w in (width[i] // 2, width[i], 2 * width[i]):  # others have too few or too many shingles
+                if w in rows:
+                    at, others = rows[w]
+                    near = (root[at] != root[i]) & (sketch_distance(sketches[i], others) <= (size[at] + size[i]) // 9)
+                    if not one_block:
+                        near &= block[at] != block[i]
+                    pairs.update((min(kind[i], kind[k]), max(kind[i], kind[k])) for k in at[near].tolist()
+                                 if min(groups[i] & groups[k]) == here)
+        a, b = zip(*pairs) if pairs else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return rows.groupBy("group", "i", "j").applyInArrow(compare, "a bigint, b bigint").distinct()

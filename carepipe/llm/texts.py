@@ -24,6 +24,11 @@ LONG_WORD = 256  # bytes from which a word is hashed on its own
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+# letters in lower case and digits stay; other ASCII characters part words
+PLAIN = np.arange(256, dtype=np.uint8)
+PLAIN[65:91] += 32
+PLAIN[[i for i in range(128) if not chr(i).isalnum()]] = 32
+
 LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(8)] + [2**64 - 1], np.uint64)
 
 
@@ -76,13 +81,14 @@ class Words:
         return out
 
 
-def find_words(texts: pa.Array) -> Words:
-    """Null texts have no words."""
+def find_words(texts: pa.Array, spelling: np.ndarray | None = None) -> Words:
+    """Null texts have no words; ``spelling`` replaces each byte before words are told apart."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
+    data = data if spelling is None else spelling[data]
     inside = ~IS_SPACE[data]
     starts, ends = np.zeros(len(data) + 1, bool), np.zeros(len(data) + 1, bool)
     starts[:-1], ends[1:] = inside, inside
@@ -142,7 +148,7 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
 
 
 def map_texts(docs: DataFrame, make: Callable[[pa.RecordBatch], dict], schema: str,
-              text: str = "text", carry: Sequence[str] = ()) -> DataFrame:
+              text: str = "text", carry: Sequence[str] = (), limit: int = SLICE_BYTES) -> DataFrame:
     """Rows that ``make`` returns, as columns by name, for each slice of ``docs``.
 
     Columns to ``carry`` are taken over as they are; then ``make`` must return as many
@@ -153,7 +159,7 @@ def map_texts(docs: DataFrame, make: Callable[[pa.RecordBatch], dict], schema: s
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, text):
+            for piece in slices(batch, text, limit):
                 columns = make(piece) | {c: piece[c] for c in carry}
                 yield pa.RecordBatch.from_arrays(
                     [columns[f.name].cast(f.type) if isinstance(columns[f.name], pa.Array)
