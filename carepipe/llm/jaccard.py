@@ -31,6 +31,9 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BROADCAST_IDS = 500_000   # with more texts to compare, they are found by a shuffle
 BLOCK = 2048              # classes compared side by side
+SKETCH_BITS = 4           # for each shingle
+FIRST_GROUPS = 8          # of a class, to tell which of its pairs another group has
+NO_GROUP = np.iinfo(np.int64).max
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -62,11 +65,12 @@ def set_kind(shingles: np.ndarray) -> int:
 
 
 def parity_sketch(shingles: np.ndarray) -> bytes:
-    """Bits that each shingle flips one of, about as many as shingles.
+    """Bits that each shingle flips one of.
 
-    The bits in which two sketches differ are at most as many as the shingles.
+    The bits in which two sketches differ are at most as many as the shingles; with
+    several bits for each shingle they are nearly as many.
     """
-    size = max(256, 1 << (len(shingles) - 1).bit_length())
+    size = max(256, SKETCH_BITS << (len(shingles) - 1).bit_length())
     return np.packbits(np.bincount(shingles & np.uint64(size - 1), minlength=size) & 1 > 0).tobytes()
 
 
@@ -204,14 +208,16 @@ def unlinked_pairs(members: DataFrame, linked: DataFrame, classes: DataFrame) ->
     """Pairs (a, b) of classes in a common group, not yet connected, that may be similar.
 
     A large group is compared block by block.  Classes may share many groups; their
-    pair comes from the first of these.
+    pair comes from the first of these, if it is among the first groups of both, and
+    else from all.
     """
     placed = members.join(linked.select(F.col("node").alias("a"), "low"), "a", "left").select(
         "group", "a", F.coalesce("low", "a").alias("root"))
     open_groups = placed.groupBy("group").agg(F.min("root").alias("r"), F.max("root").alias("s"),
                                               F.count("*").alias("n")).where("r != s").select("group", "n")
     placed = settle(placed.join(open_groups, "group"))
-    known = placed.groupBy("a").agg(F.collect_list("group").alias("groups")).join(
+    known = placed.groupBy("a").agg(
+        F.slice(F.sort_array(F.collect_list("group")), 1, FIRST_GROUPS).alias("groups")).join(
         classes.select(F.col("kind").alias("a"), "n_shingles", "sketch"), "a")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     rows = (placed.withColumn("blocks", blocks)
@@ -223,7 +229,9 @@ def unlinked_pairs(members: DataFrame, linked: DataFrame, classes: DataFrame) ->
     def compare(table: pa.Table) -> pa.Table:
         kind, root, size, block = (table[c].to_numpy() for c in ("a", "root", "n_shingles", "block"))
         here, one_block = table["group"][0].as_py(), table["i"][0] == table["j"][0]
-        groups = [set(x) for x in table["groups"].to_pylist()]
+        groups = np.full((len(kind), FIRST_GROUPS), NO_GROUP)
+        for i, first in enumerate(table["groups"].to_pylist()):
+            groups[i, :len(first)] = first
         sketches = [np.frombuffer(x, np.uint8) for x in table["sketch"].to_pylist()]
         width = np.array([len(x) for x in sketches])
         rows = {w: (at := np.flatnonzero(width == w), np.stack([sketches[i] for i in at]))
@@ -237,12 +245,15 @@ def unlinked_pairs(members: DataFrame, linked: DataFrame, classes: DataFrame) ->
                     near = (root[at] != root[i]) & (sketch_distance(sketches[i], others) <= (size[at] + size[i]) // 9)
                     if not one_block:
                         near &= block[at] != block[i]
-                    pairs.update((min(kind[i], kind[k]), max(kind[i], kind[k])) for k in at[near].tolist()
-                                 if min(groups[i] & groups[k]) == here)
+                    at = at[near]
+                    shared = (groups[at][:, :, None] == groups[i]).any(2)
+                    first = np.where(shared, groups[at], NO_GROUP).min(1, initial=NO_GROUP)
+                    pairs.update((min(kind[i], kind[k]), max(kind[i], kind[k]))
+                                 for k in at[(first == here) | (first == NO_GROUP)].tolist())
         a, b = zip(*pairs) if pairs else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return rows.groupBy("group", "i", "j").applyInArrow(compare, "a bigint, b bigint").distinct()
+    return rows.groupBy("group", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 
 def join_similar(docs: DataFrame) -> DataFrame:
@@ -262,7 +273,7 @@ def join_similar(docs: DataFrame) -> DataFrame:
     links = settle(check_pairs(first, classes, docs))
     linked = connected_components(links)
     members = shared.where("group is not null").select("group", "a").distinct()
-    rest = unlinked_pairs(members, linked, classes).join(first, ["a", "b"], "left_anti")
+    rest = unlinked_pairs(members, linked, classes).distinct().join(first, ["a", "b"], "left_anti")
     links = settle(check_pairs(rest, classes, docs))
     linked = connected_components(linked.union(links))
 
