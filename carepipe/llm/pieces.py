@@ -22,13 +22,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from carepipe.llm.texts import Words, find_words, map_texts, mix, stretched
+from carepipe.llm.texts import SLICE_BYTES, Words, find_words, map_texts, mix, stretched
 from carepipe.sources.tables import read_table
 
 MARK = "▁"
 NEVER = 1 << 60
 MODEL = "piece_bpe_32k.model"
 CACHED_WORDS = 1_000_000  # of one process; beyond that it starts anew
+CACHED_PAIRS = 200_000
 
 SCHEMA = "doc_id bigint, tokens array<int>, n_tokens int, restored boolean"
 
@@ -163,15 +164,22 @@ class SliceEncoder:
 
     def __init__(self, codec: PieceCodec):
         self.codec = codec
-        self.known: dict[int, int] = {}
-        self.flat, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.known, self.entry = np.zeros(0, np.uint64), np.zeros(0, np.int32)  # sorted hashes of words
+        self.flat, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int32)
 
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Encode new words, whose hashes are sorted."""
+        if len(self.codec.allowed) > CACHED_PAIRS:
+            self.codec.allowed.clear()
         order = sorted(range(len(words)), key=words.__getitem__)
         tokens = self.codec.encode_words([words[i] for i in order])
-        self.known.update(zip(hashes[order].tolist(), range(len(self.starts) - 1, len(self.starts) - 1 + len(order))))
+        entry = np.empty(len(words), np.int32)
+        entry[order] = np.arange(len(words)) + len(self.starts) - 1
+        place = np.searchsorted(self.known, hashes)
+        self.known, self.entry = np.insert(self.known, place, hashes), np.insert(self.entry, place, entry)
         self.flat = np.concatenate([self.flat, np.fromiter((t for x in tokens for t in x), np.int32)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in tokens], dtype=np.int64)])
+        ends = self.starts[-1] + np.cumsum([len(x) for x in tokens], dtype=np.int32)
+        self.starts = np.concatenate([self.starts, ends.astype(np.int32)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all texts in a row, and where each text's start."""
@@ -193,11 +201,13 @@ class SliceEncoder:
         opens[bounds[:-1][np.diff(bounds) > 0]] = True
         hashes = np.where(opens, mix(hashes), hashes)  # the first word of a text gets one more mark
         distinct, place, index = np.unique(hashes, return_index=True, return_inverse=True)
-        new = np.array([h not in self.known for h in distinct.tolist()], bool)
+        at = np.searchsorted(self.known, distinct)
+        new = np.append(self.known, np.uint64(0))[at] != distinct
+        new |= at == len(self.known)
         whole = data.tobytes()
         self.learn(distinct[new], [(MARK if opens[i] else "") + whole[first[i]:last[i]].decode().replace(" ", MARK)
                                    for i in place[new].tolist()])
-        entry = np.fromiter(map(self.known.__getitem__, distinct.tolist()), np.int64, len(distinct))[index]
+        entry = self.entry[np.searchsorted(self.known, distinct)][index]
         counts = self.starts[entry + 1] - self.starts[entry]
         ends = np.concatenate([[0], np.cumsum(counts)])
         return self.flat[stretched(self.starts[entry], counts)], ends[bounds]
@@ -240,7 +250,7 @@ def encode_texts(docs: DataFrame, codec: PieceCodec) -> DataFrame:
                 "n_tokens": pa.array(np.diff(starts), pa.int32(), mask=missing),
                 "restored": pa.array(same, pa.bool_(), mask=missing)}
 
-    return map_texts(docs.select("doc_id", "text"), encode, SCHEMA)
+    return map_texts(docs.select("doc_id", "text"), encode, SCHEMA, limit=SLICE_BYTES // 2)
 
 
 ENCODERS: list[SliceEncoder] = []  # the latest of this process, for the tasks that it runs in turn

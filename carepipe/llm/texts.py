@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 LONG_WORD = 256  # bytes from which a word is hashed on its own
 
 IS_SPACE = np.zeros(256, bool)
