@@ -80,9 +80,13 @@ def week_start_sunday(c) -> Column:
     return F.date_sub(F.next_day(_col(c), "Sun"), 7)
 
 
+ISO_8601 = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+
+
 def iso_timestamp(c) -> Column:
-    """ISO-8601 text to a timestamp: ``Z`` or an offset; no zone means UTC."""
-    return F.coalesce(
-        F.try_to_timestamp(_col(c), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]XXX")),
-        F.try_to_timestamp(_col(c), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]")),
-    )
+    """ISO-8601 text to a timestamp: a date alone or with a time to the minute or finer.
+
+    ``Z`` or an offset names the zone; without one the time is UTC.  Digits
+    beyond microseconds are cut off.
+    """
+    return F.when(_col(c).rlike(ISO_8601), _col(c).try_cast("timestamp"))

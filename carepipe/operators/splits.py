@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,12 +46,15 @@ def _hash(key_col: str, seed: int) -> Column:
     return F.xxhash64(F.col(key_col), F.lit(seed))
 
 
+def split_places(n: int, *shares: float) -> list[int]:
+    """Where each part of ``n`` rows ends: the floor of the summed shares, exact to a thousandth."""
+    return [n * total // 1000 for total in accumulate(round(1000 * share) for share in shares)]
+
+
 def temporal_split(df: DataFrame, time_col: str, key_col: str, train: float = 0.7,
                    validation: float = 0.1) -> DataFrame:
     """'train' / 'validation' / 'test' by position in (time, key) order: earliest rows train."""
-    n = df.count()
-    cut_train = int(n * train)
-    cut_val = int(n * (train + validation))
+    cut_train, cut_val = split_places(df.count(), train, validation)
     hour = F.floor(F.unix_micros(F.col(time_col)) / F.lit(3_600_000_000))
     pos = ordered_position(df, hour, [F.col(time_col).asc(), F.col(key_col).asc()])
     return pos.withColumn("split", F.when(F.col("position") < cut_train, "train")
