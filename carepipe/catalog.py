@@ -10,16 +10,20 @@ from __future__ import annotations
 
 from carepipe.plans import dashboard as dash
 from carepipe.plans import engineering as eng
+from carepipe.plans import event_families as families
 from carepipe.plans import events as ev
 from carepipe.plans import features
 from carepipe.plans import feed
+from carepipe.plans import location_views as views
 from carepipe.plans import locations as loc
 from carepipe.plans import ml_prep
 from carepipe.plans import models as mdl
 from carepipe.plans import monitoring as mon
+from carepipe.plans import monthly
 from carepipe.plans import predictions as pred
 from carepipe.plans import risk_reports as rr
 from carepipe.plans import text
+from carepipe.plans import unified
 from carepipe.plans import upserts as ups
 from carepipe.streaming import events as stream
 
@@ -129,6 +133,13 @@ JOBS = {
     "data_quality_severity": (eng.run_data_quality_severity, eng.DATA_QUALITY_SEVERITY_SQL),
     "scoring_vectors": (eng.run_scoring_vectors, None),
     "training_ready": (features.run_training_ready, features.TRAINING_READY_SQL),
+    "care_home_monitoring": (views.run_care_home_monitoring, views.CARE_HOME_MONITORING_SQL),
+    "location_model_extract": (views.run_location_model_extract, views.LOCATION_MODEL_EXTRACT_SQL),
+    "location_change_history": (views.run_location_change_history, views.LOCATION_CHANGE_HISTORY_SQL),
+    "provider_location_links": (views.run_provider_location_links, views.PROVIDER_LOCATION_LINKS_SQL),
+    "monthly_home_summary": (monthly.run_monthly_home_summary, monthly.MONTHLY_HOME_SUMMARY_SQL),
+    "event_family_fields": (families.run_event_family_fields, families.EVENT_FAMILY_FIELDS_SQL),
+    "unified_features": (unified.run_unified_features, unified.UNIFIED_FEATURES_SQL),
 }
 
 

@@ -2,8 +2,8 @@
 
 Positions in a total order are computed without a global window:
 
-1. each row gets a *bucket* that is monotone in the order (an hour of the
-   time column, or the top bits of a seeded hash);
+1. each row gets a *bucket* that is monotone in the order (a range between
+   sampled rows, or the top bits of a seeded hash);
 2. rows are counted per (group, bucket) -- a table far smaller than the data;
 3. a window over that small table gives each bucket's offset (rows in all
    lower buckets of the group);
@@ -21,6 +21,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SAMPLED_ROWS = 8192  # that set the limits of ranges
+RANGES = 256
 HASH_BUCKET_SHIFT = 53  # top 11 bits of a 64-bit hash: 2048 buckets, monotone in the signed hash
 
 
@@ -51,12 +53,29 @@ def split_places(n: int, *shares: float) -> list[int]:
     return [n * total // 1000 for total in accumulate(round(1000 * share) for share in shares)]
 
 
+def range_bucket(df: DataFrame, time_col: str, key_col: str) -> Column:
+    """The range of (time, key) that a row lies in, of about equal numbers of rows.
+
+    The limits come from a bounded sample that a hash of the key picks; a table
+    whose rows all have the same time is cut by key.
+    """
+    place = F.struct(F.unix_micros(time_col).alias("time"), F.col(key_col).alias("key"))
+    sample = (df.select(place.alias("place")).where("place.time is not null and place.key is not null")
+              .orderBy(F.xxhash64("place")).limit(SAMPLED_ROWS).collect())
+    places = sorted(tuple(row.place) for row in sample)
+    limits = places[::max(1, len(places) // RANGES)]
+    if not limits:
+        return F.lit(0)
+    found = F.array(*[F.struct(F.lit(t).cast("bigint").alias("time"), F.lit(k).cast(df.schema[key_col].dataType).alias("key"))
+                      for t, k in limits])
+    return F.size(F.filter(found, lambda limit: limit <= place))
+
+
 def temporal_split(df: DataFrame, time_col: str, key_col: str, train: float = 0.7,
                    validation: float = 0.1) -> DataFrame:
     """'train' / 'validation' / 'test' by position in (time, key) order: earliest rows train."""
     cut_train, cut_val = split_places(df.count(), train, validation)
-    hour = F.floor(F.unix_micros(F.col(time_col)) / F.lit(3_600_000_000))
-    pos = ordered_position(df, hour, [F.col(time_col).asc(), F.col(key_col).asc()])
+    pos = ordered_position(df, range_bucket(df, time_col, key_col), [F.col(time_col).asc(), F.col(key_col).asc()])
     return pos.withColumn("split", F.when(F.col("position") < cut_train, "train")
                           .when(F.col("position") < cut_val, "validation").otherwise("test")).drop("position")
 

@@ -1,14 +1,12 @@
 """Flagship feature table for the rating models.
 
-Location facts of the current location table, star-joined (left joins)
-with four context tables built from the same current table: inspection
-history per location, provider context, regional context and service
-complexity.  Missing context takes fixed defaults; a few interactions,
-a completeness score and the numeric target are added.
-
-Plan shape: the current table is one aggregate over the snapshots and is
-computed once (the four branches share the same exchange); the per-location
-branches join on ``location_id`` and the per-provider/per-region branches
+Facts of the current location table, past inspections and service complexity
+included, left-joined with the context of the provider and the region.
+Missing context takes fixed defaults; a few interactions, a completeness score
+and the numeric target are added.
+
+Plan shape: the current table is one aggregate over the snapshots; what
+concerns one location is computed within its row, and providers and regions
 are small dimension tables that AQE broadcasts once their size is known.
 """
 
@@ -20,8 +18,7 @@ from pyspark.sql import functions as F
 from carepipe.functions.dates import date10, days_between, lit_date
 from carepipe.functions.ratings import current_rating, rating_score
 from carepipe.plans.locations import (
-    AS_OF, inspection_history_stats, latest_locations, provider_context, regional_context,
-    service_complexity,
+    AS_OF, complexity_columns, history_columns, latest_locations, provider_context, regional_context,
 )
 from carepipe.sources.tables import Tables
 
@@ -57,10 +54,8 @@ FEATURE_SOURCE_COLUMNS = [
 
 def training_features(snapshots: DataFrame, as_of=AS_OF) -> DataFrame:
     latest = latest_locations(snapshots, FEATURE_SOURCE_COLUMNS)
-    history = inspection_history_stats(snapshots, latest=latest)
     provider = provider_context(snapshots, latest=latest)
     region = regional_context(snapshots, latest=latest)
-    complexity = service_complexity(snapshots, latest=latest)
 
     overall = current_rating("overall")
     beds = F.col("numberOfBeds")
@@ -78,17 +73,15 @@ def training_features(snapshots: DataFrame, as_of=AS_OF) -> DataFrame:
                     *[current_rating(src).alias(f"{name}_rating") for name, src in
                       (("safe", "safe"), ("effective", "effective"), ("caring", "caring"),
                        ("responsive", "responsive"), ("well_led", "wellLed"))],
-                    overall.alias("overall_rating_text")))
+                    overall.alias("overall_rating_text"), *history_columns(), *complexity_columns()))
 
     j = (base
-         .join(history, "location_id", "left")
          .join(provider.withColumnRenamed("avg_rating", "p_avg_rating")
                .withColumnRenamed("location_count", "p_location_count")
                .withColumnRenamed("avg_beds", "p_avg_beds"), "provider_id", "left")
          .join(region.withColumnRenamed("avg_rating", "r_avg_rating")
                .withColumnRenamed("avg_beds", "r_avg_beds")
-               .withColumnRenamed("location_count", "r_location_count"), "region", "left")
-         .join(complexity, "location_id", "left"))
+               .withColumnRenamed("location_count", "r_location_count"), "region", "left"))
 
     d = DEFAULTS
     overdue = F.when(F.col("_days_insp") > 730, 1).otherwise(0)

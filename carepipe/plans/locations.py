@@ -53,25 +53,28 @@ def _size0(c: str) -> Column:
 
 # ---------------------------------------------------------------- history
 
-def inspection_history_stats(snapshots: DataFrame, latest: DataFrame | None = None) -> DataFrame:
-    """Per location: count, mean/sample-std of scores, latest and distinct dates of past inspections.
-
-    ``latest`` may pass an already deduplicated location table to share it between jobs.
-    """
-    latest = latest if latest is not None else latest_locations(snapshots, ["inspectionHistory"])
-    entries = (latest
-               .select(F.col("locationId").alias("location_id"),
-                       F.explode("inspectionHistory").alias("h"))
-               .where(F.col("h.rating").isNotNull())
-               .select("location_id",
-                       rating_score(F.col("h.rating")).alias("score"),
-                       date10(F.col("h.inspectionDate")).alias("d")))
-    return (entries.groupBy("location_id")
-            .agg(F.count(F.lit(1)).alias("inspection_count"),
-                 F.avg("score").alias("avg_rating_score"),
-                 F.stddev_samp("score").alias("rating_volatility"),
-                 F.max("d").alias("latest_inspection"),
-                 F.countDistinct("d").alias("unique_inspection_dates")))
+def history_columns() -> list[Column]:
+    """Statistics over the rated past inspections of a snapshot row; null without any."""
+    rated = F.filter("inspectionHistory", lambda h: h.getField("rating").isNotNull())
+    scores = F.filter(F.transform(rated, lambda h: rating_score(h.getField("rating"))), lambda x: x.isNotNull())
+    dates = F.array_distinct(F.filter(F.transform(rated, lambda h: date10(h.getField("inspectionDate"))),
+                                      lambda d: d.isNotNull()))
+    n = F.size(scores)
+    total = F.aggregate(scores, F.lit(0), lambda acc, x: acc + x)
+    squares = F.aggregate(scores, F.lit(0), lambda acc, x: acc + x * x)
+    some = F.size(rated) > 0
+    return [F.when(some, F.size(rated)).cast("bigint").alias("inspection_count"),
+            F.when(n > 0, total / n).alias("avg_rating_score"),
+            F.when(n > 1, F.sqrt((n * squares - total * total) / (n * (n - 1)))).alias("rating_volatility"),
+            F.array_max(dates).alias("latest_inspection"),
+            F.when(some, F.size(dates)).cast("bigint").alias("unique_inspection_dates")]
+
+
+def inspection_history_stats(snapshots: DataFrame) -> DataFrame:
+    """Per location: count, mean/sample-std of scores, latest and distinct dates of past inspections."""
+    return (latest_locations(snapshots, ["inspectionHistory"])
+            .select(F.col("locationId").alias("location_id"), *history_columns())
+            .where("inspection_count is not null"))
 
 
 INSPECTION_HISTORY_STATS_SQL = f"""
@@ -184,15 +187,17 @@ GROUP BY region
 """
 
 
-def service_complexity(snapshots: DataFrame, latest: DataFrame | None = None) -> DataFrame:
-    latest = latest if latest is not None else latest_locations(
-        snapshots, ["regulatedActivities", "gacServiceTypes", "specialisms", "serviceUserBands"])
+def complexity_columns() -> list[Column]:
+    """Plain and weighted number of activities, service types, specialisms and user bands of a snapshot row."""
     a, g, s, b = (_size0(c) for c in ("regulatedActivities", "gacServiceTypes",
                                       "specialisms", "serviceUserBands"))
-    return latest.select(
-        F.col("locationId").alias("location_id"),
-        (a + g + s + b).alias("total_service_complexity"),
-        (1.0 * a + 0.8 * g + 1.2 * s + 0.6 * b).alias("weighted_service_complexity"))
+    return [(a + g + s + b).alias("total_service_complexity"),
+            (1.0 * a + 0.8 * g + 1.2 * s + 0.6 * b).alias("weighted_service_complexity")]
+
+
+def service_complexity(snapshots: DataFrame) -> DataFrame:
+    latest = latest_locations(snapshots, ["regulatedActivities", "gacServiceTypes", "specialisms", "serviceUserBands"])
+    return latest.select(F.col("locationId").alias("location_id"), *complexity_columns())
 
 
 SERVICE_COMPLEXITY_SQL = f"""
@@ -414,10 +419,8 @@ SELECT location_id, issues, greatest(0, 100 - 10 * len(issues))::INTEGER AS qual
 """
 
 
-def location_risk_score(snapshots: DataFrame, as_of=AS_OF) -> DataFrame:
-    """Rule-based risk score 0-100, compliance trend and inspection-frequency category."""
-    latest = latest_locations(snapshots, ["providerId", "currentRatings", "registrationStatus",
-                                          "postalCode", "lastInspection", "registrationDate"])
+def risk_columns(as_of=AS_OF) -> list[Column]:
+    """risk_score, compliance_trend and inspection_frequency of a snapshot row."""
     r = current_rating("overall")
     d = days_between(date10(F.col("lastInspection.date")), lit_date(as_of))
     inad = F.coalesce(F.exists(F.array(*[current_rating(x) for x in ("overall", "safe", "effective", "caring",
@@ -435,9 +438,15 @@ def location_risk_score(snapshots: DataFrame, as_of=AS_OF) -> DataFrame:
     expected = F.when(r.isin(INADEQUATE, REQUIRES_IMPROVEMENT), 365).otherwise(730)
     freq = (F.when(d.isNull() | ~F.coalesce(r_ok, F.lit(False)), "unknown")
             .when(d > 1.5 * expected, "overdue").when(d > expected, "due").otherwise("current"))
-    return latest.select(F.col("locationId").alias("location_id"),
-                         (100.0 * risk / denom).alias("risk_score"),
-                         trend.alias("compliance_trend"), freq.alias("inspection_frequency"))
+    return [(100.0 * risk / denom).alias("risk_score"), trend.alias("compliance_trend"),
+            freq.alias("inspection_frequency")]
+
+
+def location_risk_score(snapshots: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Rule-based risk score 0-100, compliance trend and inspection-frequency category."""
+    latest = latest_locations(snapshots, ["providerId", "currentRatings", "registrationStatus",
+                                          "postalCode", "lastInspection", "registrationDate"])
+    return latest.select(F.col("locationId").alias("location_id"), *risk_columns(as_of))
 
 
 LOCATION_RISK_SCORE_SQL = f"""

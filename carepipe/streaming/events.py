@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from carepipe.operators.dedupe import latest_per_key
 from carepipe.plans import events as ev
 from carepipe.plans import feed as fd
+from carepipe.plans.event_families import event_family_fields
 
 MESSAGE_SCHEMA = "message_id STRING, publish_time TIMESTAMP, payload STRING"
 FEED_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
@@ -55,6 +56,15 @@ def start_event_features(spark: SparkSession, source_dir: str, features_path: st
     return q1, q2
 
 
+def start_event_family_fields(spark: SparkSession, source_dir: str, output_path: str, checkpoint_dir: str,
+                              available_now: bool = False):
+    """Append the typed fields of each arriving message; a restart neither loses nor repeats messages."""
+    fields = event_family_fields(read_messages(spark, source_dir))
+    return _trigger(fields.writeStream.format("parquet").option("path", output_path)
+                    .option("checkpointLocation", checkpoint_dir).outputMode("append"),
+                    available_now, "60 seconds").start()
+
+
 def _window_aggregate(features: DataFrame) -> DataFrame:
     """Window statistics usable on a stream (set sizes instead of distinct counts)."""
     return (features.groupBy("location_id", F.window("event_time", WINDOW).alias("w"))
