@@ -21,6 +21,7 @@ from carepipe.operators.asof import asof_join
 from carepipe.operators.dedupe import latest_per_key
 from carepipe.operators.ranking import weight_below
 from carepipe.plans.locations import AS_OF, latest_locations
+from carepipe.sources.files import read_or_none
 from carepipe.sources.tables import Tables
 
 DAY = "2026-12-31"
@@ -417,9 +418,8 @@ FROM j ORDER BY alert_rank LIMIT 20
 def write_high_risk_alerts(spark, predictions: DataFrame, snapshots: DataFrame, providers: DataFrame,
                            path: str, day=DAY) -> int:
     """Replace the day's rows of the high-risk table (partitioned by alert day); returns rows written."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     alerts = high_risk_alerts(predictions, snapshots, providers, day).withColumn("alert_day", lit_date(day))
-    alerts.write.mode("overwrite").partitionBy("alert_day").parquet(path)
+    alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("alert_day").parquet(path)
     return spark.read.parquet(path).where(F.col("alert_day") == lit_date(day)).count()
 
 
@@ -481,10 +481,14 @@ def move_to_archive(spark, live_path: str, archive_path: str, staging_path: str,
 
     The kept rows are first written to ``staging_path`` (a fresh folder on
     shared storage) and then become the live table, so the live table is
-    never read and overwritten in the same plan.
+    never read and overwritten in the same plan.  After a stop between the
+    writes a new run archives only what the archive lacks.
     """
     live = spark.read.parquet(live_path)
     archived, kept = archive_old_predictions(live, as_of)
+    archive = read_or_none(spark, archive_path)
+    if archive is not None:
+        archived = archived.join(archive.select("prediction_id"), "prediction_id", "left_anti").select(*live.columns)
     archived.write.mode("append").parquet(archive_path)
     kept.write.mode("overwrite").parquet(staging_path)
     spark.read.parquet(staging_path).write.mode("overwrite").parquet(live_path)

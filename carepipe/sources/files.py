@@ -53,3 +53,13 @@ def union_sources(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def read_or_none(spark, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise

@@ -1,9 +1,14 @@
 """Model jobs meet their stated bounds on the sf0.01 tables."""
 
+import math
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
-from carepipe.plans import models
+from carepipe.plans import models, text
 from carepipe.sources.tables import Tables
+from oracle import data_dir
 
 
 def test_at_risk_classifier_bounds(spark, sf001):
@@ -37,26 +42,22 @@ def test_batch_scoring_orders_at_risk_locations_higher(spark, sf001):
     assert bad == 0
 
 
-def test_saved_at_risk_models_load_and_score(spark, scratch_dir):
-    import os
-
-    from pyspark.ml import PipelineModel
-    from oracle import data_dir
-
+def test_scoring_with_saved_models_trains_nothing(spark, scratch_dir, monkeypatch):
     snaps = Tables(spark, data_dir("sf0.001")).location_snapshots
     models.train_at_risk_classifier(snaps, model_dir=scratch_dir).collect()
-    rows = models.at_risk_rows(snaps)
-    for name in ("gbt", "random_forest"):
-        loaded = PipelineModel.load(os.path.join(scratch_dir, f"at_risk_{name}"))
-        scored = loaded.transform(rows)
-        assert scored.count() == rows.count()
+    monkeypatch.delattr(models, "fit_at_risk_models")
+    scored = models.batch_risk_scoring(snaps, model_dir=scratch_dir)
+    explained = models.risk_explanations(snaps, model_dir=scratch_dir)
+    registered = models.location_model_features(snaps, rated_only=False).where("registration_status = 'Registered'")
+    both = scored.join(explained.withColumnRenamed("risk_score", "explained"), "location_id").collect()
+    assert len(both) == registered.count()
+    for row in both:
+        assert row.risk_score == row.explained
+        assert row.top_risk_factors[:5] == row.negative_factors
+        assert not set(row.positive_factors) & set(row.negative_factors)
 
 
 def test_risk_assessments_written_per_day(spark, scratch_dir):
-    import os
-
-    from oracle import data_dir
-
     snaps = Tables(spark, data_dir("sf0.001")).location_snapshots
     path = os.path.join(scratch_dir, "assessments")
     counts = {r["risk_level"]: r["locations"] for r in models.write_risk_assessments(spark, snaps, path).collect()}
@@ -64,3 +65,34 @@ def test_risk_assessments_written_per_day(spark, scratch_dir):
     assert "assessment_date" in stored.columns
     assert sum(counts.values()) == stored.count() == models.batch_risk_scoring(snaps).count()
     assert set(counts) <= {"HIGH", "MEDIUM", "LOW", "FAILED"}
+
+
+def test_feature_scores_match_their_definitions(spark):
+    snaps = Tables(spark, data_dir("sf0.001")).location_snapshots
+    rows = models.at_risk_rows(snaps).toPandas()
+    poor = rows.at_risk_label == 1
+    for found in models.select_k_best(snaps).collect():
+        values = rows[found.feature].to_numpy(float)
+        classes = [values[poor], values[~poor]]
+        expected = [values.sum() * len(c) / len(values) for c in classes]
+        chi2 = sum((c.sum() - e) ** 2 / e for c, e in zip(classes, expected) if e > 0)
+        assert found.chi2 == pytest.approx(chi2, rel=1e-6, abs=1e-9)
+        within = sum(((c - c.mean()) ** 2).sum() for c in classes) / (len(values) - 2)
+        if within > 1e-9:
+            between = sum(len(c) * (c.mean() - values.mean()) ** 2 for c in classes)
+            assert found.f_score == pytest.approx(between / within, rel=1e-6, abs=1e-9)
+
+
+def test_term_weights_of_three_descriptions(spark):
+    # made-up incidents for the test
+    texts = ["Fall, kitchen!", "fall; fall", "the"]
+    incidents = spark.createDataFrame([*enumerate(texts)], "incident_id bigint, description string").withColumn(
+        "reported_at", F.current_timestamp())
+    rows = {r.incident_id: r for r in text.tfidf_text_features(incidents).collect()}
+    # weights: count * (ln((1 + 3 texts) / (1 + texts with the term)) + 1), scaled to unit length
+    fall, rare = math.log(4 / 3) + 1, math.log(4 / 2) + 1
+    assert sorted(w for w in rows[0].tfidf.toArray() if w) == pytest.approx(sorted(
+        w / math.hypot(fall, rare, rare) for w in (fall, rare, rare)))
+    assert sorted(w for w in rows[1].tfidf.toArray() if w) == pytest.approx(sorted(
+        w / math.hypot(2 * fall, rare) for w in (2 * fall, rare)))
+    assert rows[0].terms_used == 3 and rows[1].top_terms == ["fall", "fall fall"] and rows[2].terms_used == 0

@@ -87,6 +87,9 @@ def test_archive_partitions_predictions(spark, sf001, scratch_dir):
     old, kept = predictions.archive_old_predictions(preds)
     assert counts == {"archived": old.count(), "live": kept.count()}
     assert counts["archived"] + counts["live"] == preds.count()
+    # as after a stop before the live table was rewritten
+    preds.write.mode("overwrite").parquet(live)
+    assert predictions.move_to_archive(spark, live, archive, os.path.join(scratch_dir, "again")) == counts
 
 
 def test_staging_day_refused_above_the_bad_record_limit(spark, scratch_dir):
