@@ -37,6 +37,17 @@ def test_upsert_in_time_ordered_pieces_equals_one_merge(spark, sf001, scratch_di
     assert _rows(spark.read.parquet(target)) == _rows(upserts.location_upsert(snaps))
 
 
+def test_incremental_merge_filters_the_scan(sf001, spark, capsys):
+    snaps = Tables(spark, sf001).location_snapshots
+    target = snaps.selectExpr("timestampadd(HOUR, -1, max(ingestion_timestamp)) as last_updated")
+    newer = upserts.newer_than_target(snaps, target, "ingestion_timestamp")
+    latest = target.first().last_updated
+    assert 0 < newer.count() == snaps.where(snaps.ingestion_timestamp > latest).count() < snaps.count()
+    newer.explain("formatted")
+    assert "GreaterThan(ingestion_timestamp" in capsys.readouterr().out
+    assert upserts.newer_than_target(snaps, target.where("false"), "ingestion_timestamp").count() == snaps.count()
+
+
 def test_provider_upsert_rerun_changes_nothing(spark, odd, scratch_dir):
     reg = Tables(spark, odd).provider_registry
     target = os.path.join(scratch_dir, "providers")
