@@ -128,7 +128,9 @@ def test_signatures_of_similar_sets_meet():
 
 def test_search_against_brute_force(docs, none, texts, monkeypatch):
     monkeypatch.setattr(search, "SHARD_BYTES", 5000)
-    monkeypatch.setattr(search, "QUERIES", 4)
+    monkeypatch.setattr(search, "BLOCK_TERMS", 1000)
+    monkeypatch.setattr(search, "COMMON", 4)
+    monkeypatch.setattr(search, "CELLS", 40)
     words = {i: re.findall(r"[a-z0-9\x80-\U0010ffff]+", (t or "").lower()) for i, t in texts.items() if i != 6}
     docs = docs.where("doc_id != 6")
     n, mean = len(words), sum(map(len, words.values())) / len(words)
@@ -136,7 +138,7 @@ def test_search_against_brute_force(docs, none, texts, monkeypatch):
     times = {i: Counter(x) for i, x in words.items()}
     found = defaultdict(list)
     queries = docs.where("doc_id % 3 = 0").withColumnRenamed("doc_id", "query_id")
-    for r in search.search_similar(docs, queries, k=4, query_terms=10**6).orderBy("query_id", "place").collect():
+    for r in search.search_similar(docs, queries, k=4).orderBy("query_id", "place").collect():
         found[r.query_id].append((r.doc_id, r.score))
     for q in (i for i in words if i % 3 == 0):
         scores = {}
