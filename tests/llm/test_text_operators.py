@@ -189,6 +189,39 @@ def test_licenses(docs, none, texts):
     assert licenses.scan_licenses(none).count() == 0
 
 
+def test_related_licenses_are_told_apart(spark):
+    # invented texts with the usual wording of notices
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+           "License as published by the Free Software Foundation; either version {} of the License, or later.")
+    commons = "This work is licensed under a Creative Commons {} License."
+    bsd = licenses.BSD.replace("met: ", "met: 1. ").replace("disclaimer. ", "disclaimer. 2. ")
+    name = licenses.ENDORSEMENT.replace("the copyright holder", "Example Ltd")
+    cases = [
+        (commons.format("Attribution 4.0 International"), {"CC-BY-4.0"}),
+        (commons.format("Attribution-NonCommercial 4.0 International"), {"CC-BY-NC-4.0"}),
+        (commons.format("Attribution-ShareAlike 4.0 International"), {"CC-BY-SA-4.0"}),
+        (commons.format("Attribution-NoDerivatives 4.0 International"), {"CC-BY-ND-4.0"}),
+        (commons.format("Attribution-ShareAlike 3.0 Unported"), {"CC-BY-SA-3.0"}),
+        (commons.format("Attribution 9.0 International"), set()),
+        ("It is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+        ("It is licensed under the GNU General Public License, version 3.", {"GPL-3.0"}),
+        ("It is licensed under the GNU General Public License, version 1.", set()),
+        (gnu.format("program", "General", "2"), {"GPL-2.0"}), (gnu.format("program", "General", "3"), {"GPL-3.0"}),
+        (gnu.format("program", "Affero General", "3"), {"AGPL-3.0"}),
+        (gnu.format("library", "Lesser General", "2.1"), {"LGPL-2.1"}),
+        (bsd, {"BSD-2-Clause"}), (bsd + " 3." + name, {"BSD-3-Clause"}), ("Licensed under CC0 1.0.", {"CC0-1.0"}),
+        ("Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0.", {"CC-BY-4.0", "CC-BY-SA-4.0"}),
+        ("Licensed under the GNU General Public License, version 2. Parts are licensed under the GNU General Public "
+         "License, version 3.", {"GPL-2.0", "GPL-3.0"}),
+    ]
+    made = spark.createDataFrame([(i, "some words before " * 9 + t + " and after") for i, (t, _) in enumerate(cases)],
+                                 "doc_id bigint, text string")
+    found = defaultdict(set)
+    for r in licenses.scan_licenses(made).collect():
+        found[r.doc_id].add(r.license)
+    assert {t: found[i] for i, (t, _) in enumerate(cases)} == dict(cases)
+
+
 def test_mixture_follows_weights(spark, none):
     made = spark.range(6000).selectExpr(
         "id as doc_id", "repeat('x', 10) as text", "if(id % 3 = 0, null, if(id % 3 = 1, 'a', 'b')) as source")
