@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 from carepipe.sources.tables import read_table
 
 SYSTEM = "system"
-PART_TURNS = 256  # turn numbers in one text; longer dialogues give several
+PART_TURNS = 256  # turn numbers in one text; longer dialogues give several, so that none needs one task for itself
 
 
 def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Render dialogues given as (conv_id, turn, speaker, text); other columns are ignored.
 
     Returns one row for each dialogue, part of ``part_turns`` turn numbers and speaker
-    with a turn in that part: the text, and the spans (start from 0, length, in
-    characters) that the loss covers, which are the speaker's words with their end
-    marks.  System turns are shown to all and are nobody's perspective.  A repeated
+    of the dialogue, also one who is silent in that part: the text, and the spans (start
+    from 0, length, in characters) that the loss covers, which are the speaker's words
+    with their end marks.  The parts of a speaker together are the whole dialogue.  System
+    turns are shown to all and are nobody's perspective; each part starts with those of
+    the parts before it, as they still hold.  ``n_turns`` counts them too.  A repeated
     row counts once; turns with the same number follow in the order of speaker and
     text.  A null text is an empty turn and a null speaker an unnamed user without a
     perspective.  Turns without dialogue or number have no place and are left out.
@@ -31,8 +33,16 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
         "conv_id", F.floor(F.col("turn") / part_turns).cast("long").alias("part"),
         F.struct("turn", "speaker", F.coalesce("text", F.lit("")).alias("text")).alias("said"))
     parts = told.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("said")).alias("said"))
-    views = parts.withColumn("perspective", F.explode(F.array_distinct(F.expr(
-        f"filter(said.speaker, s -> s is not null and s != '{SYSTEM}')"))))
+    # what all parts of a dialogue need goes to each of them, so that no task gathers a whole dialogue
+    speaker = F.col("said.speaker")
+    shared = (told.groupBy("conv_id").agg(
+        F.collect_set("part").alias("parts"),
+        F.collect_set(F.when(speaker != SYSTEM, speaker)).alias("speakers"),
+        F.sort_array(F.collect_set(F.when(speaker == SYSTEM, F.col("said")))).alias("rules"))
+        .withColumn("part", F.explode("parts")).drop("parts"))
+    views = (parts.join(shared, ["conv_id", "part"])
+             .withColumn("said", F.expr(f"concat(filter(rules, s -> floor(s.turn / {part_turns}) < part), said)"))
+             .withColumn("perspective", F.explode("speakers")))
     pieces = views.withColumn("pieces", F.expr(f"""
         transform(said, s -> named_struct(
             'head', concat('<|im_start|>', case when s.speaker = perspective then 'assistant'

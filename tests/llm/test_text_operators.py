@@ -246,6 +246,23 @@ def test_perspectives(spark):
     assert [ann.text[s.start:s.start + s.length] for s in ann.learned] == ["Hi<|im_end|>", "<|im_end|>"]
 
 
+def test_parts_of_a_perspective_are_the_whole_dialogue(spark):
+    # an invented dialogue: Bo is silent in the second part, and the third has no named speaker
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "Ann", "Hi"), (1, 2, "Bo", "Hello"), (1, 10, "Ann", "Still here"),
+             (1, 11, "system", "Be brief."), (1, 20, None, "Who?")]
+    made = spark.createDataFrame(turns, "conv_id int, turn int, speaker string, text string")
+    rows = {(r.perspective, r.part): r for r in chat.rotate_perspectives(made, 10).collect()}
+    assert set(rows) == {(s, part) for s in ("Ann", "Bo") for part in range(3)}
+    kind, brief = ("<|im_start|>system\nBe %s.<|im_end|>\n" % s for s in ("kind", "brief"))
+    assert rows["Bo", 0].text == (kind + "<|im_start|>user name=Ann\nHi<|im_end|>\n"
+                                  "<|im_start|>assistant\nHello<|im_end|>\n")
+    assert rows["Bo", 1].text == kind + "<|im_start|>user name=Ann\nStill here<|im_end|>\n" + brief
+    assert rows["Bo", 1].learned == []
+    assert rows["Ann", 2].text == kind + brief + "<|im_start|>user\nWho?<|im_end|>\n"
+    learned = [rows["Ann", 1].text[s.start:s.start + s.length] for s in rows["Ann", 1].learned]
+    assert learned == ["Still here<|im_end|>"]
+
+
 def test_token_files(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK", 3)
     files = {"a": [5, 6, 7, 8, 0, 0, 9, 0], "b": [4, 4, 4, 4, 4], "c": []}
