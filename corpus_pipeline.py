@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepipe.llm import jaccard, language, mixing, pieces, substrings
+from carepipe.llm.blocks import settle
 from carepipe.session import checkpoint_dir
 from carepipe.sources.tables import read_table
 
@@ -31,14 +32,19 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates.
 
-    Of rows with the same id one stays; rows without id all stay.
+    Ids may be null or stand for several texts, so rows are told apart by a hash of all
+    their columns.  A row without id stays only if its group has none with one; of equal
+    rows one stays.
     """
-    groups = jaccard.join_similar(docs)
-    copies = groups.where("doc_id != component_id or component_id is null and doc_id is not null").select("doc_id")
-    again = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return (docs.join(again, "doc_id", "left_anti").select(*COLUMNS).union(once.select(*COLUMNS))
-            .join(copies.distinct(), "doc_id", "left_anti").select(*COLUMNS))
+    rows = docs.withColumn("row", F.xxhash64(*COLUMNS))
+    if not rows.groupBy("row").count().where("count > 1").isEmpty():
+        rows = settle(rows.dropDuplicates(["row"]))
+    groups = jaccard.join_similar(rows.select(F.col("row").alias("doc_id"), "text"))
+    kept = (rows.select("row", "doc_id").join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
+            .groupBy("component_id")
+            .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row")).alias("first"))
+            .select("first.row"))
+    return rows.join(kept, "row", "left_semi").select(*COLUMNS)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from carepipe.llm import (chat, jaccard, language, licenses, mixing, pieces, quality, search, substrings,
                           token_files)
 
@@ -115,6 +116,19 @@ def test_similarity_against_brute_force(docs, none, texts, block, monkeypatch):
     assert jaccard.join_similar(none).count() == 0
 
 
+def test_one_document_of_each_near_group_stays(spark):
+    # invented texts; ids repeat and are missing as in corpora joined from several numberings
+    one, two, three = (" ".join(f"{name}{i}" for i in range(80)) for name in "abc")
+    rows = [(1, one), (1, two), (2, one + " more"), (2, three), (3, two + " more"), (None, three + " more"),
+            (None, "no id " + one[::-1]), (None, "no id " + one[::-1] + " more"), (4, "alone"), (4, "alone")]
+    made = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, made, "").collect()]
+    without = [t for i, t in kept if i is None]
+    assert len(without) == 1 and without[0].startswith("no id")
+    assert sorted(k for k in kept if k[0] is not None) == [(1, one), (1, two), (2, three), (4, "alone")]
+
+
 def test_signatures_of_similar_sets_meet():
     rng = np.random.default_rng(5)
     for _ in range(300):
