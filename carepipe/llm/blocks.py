@@ -12,6 +12,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,6 +32,17 @@ def settle(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Add ``own_id``, the row's ``doc_id`` if all are different, else a number of its own in the order of ids.
+
+    A null id comes first, and rows with one id follow in random order.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("own_id", F.col("doc_id"))
+    order = docs.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id")
+    return settle(order.withColumn("own_id", F.monotonically_increasing_id()))
+
+
 def pack(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     """One binary value for each stretch between two ``ends``."""
     places = (ends * values.dtype.itemsize).astype(np.int32)

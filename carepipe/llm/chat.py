@@ -7,7 +7,7 @@ users with their names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepipe.sources.tables import read_table
@@ -28,10 +28,16 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     row counts once; turns with the same number follow in the order of speaker and
     text.  A null text is an empty turn and a null speaker an unnamed user without a
     perspective.  Turns without dialogue or number have no place and are left out.
+    Turn marks inside a text or a name lose their bars, and white space in a name becomes a
+    space, so that no speaker can forge a turn.
     """
+    def plain(text: Column) -> Column:
+        return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "<$1>")
+
     told = turns.where("conv_id is not null and turn is not null").select(
         "conv_id", F.floor(F.col("turn") / part_turns).cast("long").alias("part"),
-        F.struct("turn", "speaker", F.coalesce("text", F.lit("")).alias("text")).alias("said"))
+        F.struct("turn", plain(F.regexp_replace("speaker", r"\s+", " ")).alias("speaker"),
+                 plain(F.coalesce("text", F.lit(""))).alias("text")).alias("said"))
     parts = told.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("said")).alias("said"))
     # what all parts of a dialogue need goes to each of them, so that no task gathers a whole dialogue
     speaker = F.col("said.speaker")
