@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepipe.llm import jaccard, language, mixing, pieces, substrings
-from carepipe.llm.blocks import settle
+from carepipe.llm.blocks import settle, with_own_ids
 from carepipe.session import checkpoint_dir
 from carepipe.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 LEAST_SCORE = 0.3  # of a language, as the mean over a document
+MOST_COPIES = 20   # of a document on average, however small its source
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,14 +49,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the passages that occur earlier, if a word is left."""
-    return (substrings.remove_repeats(docs, carry=("lang", "source")).where("n_removed < n_words")
-            .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS))
+    """Documents without the passages that occur earlier, if a word is left.
+
+    Each row is a document of its own, also where ids repeat or are missing.
+    """
+    rows = with_own_ids(docs).select(F.col("own_id").alias("doc_id"), "text", F.col("doc_id").alias("id"), "lang", "source")
+    return (substrings.remove_repeats(rows, carry=("id", "lang", "source")).where("n_removed < n_words")
+            .select(F.col("id").alias("doc_id"), "text", "lang", "source", F.length("text").cast("long").alias("n_chars")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents repeated so that large sources weigh less, in random order."""
-    return mixing.mix_sources(docs, mixing.tempered_weights(docs)).select(*COLUMNS)
+    return mixing.mix_sources(docs, mixing.tempered_weights(docs), most=MOST_COPIES).select(*COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
