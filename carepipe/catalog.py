@@ -8,10 +8,12 @@ two.  ``python -m carepipe`` runs a job from this catalogue.
 
 from __future__ import annotations
 
+from carepipe.plans import daily
 from carepipe.plans import dashboard as dash
 from carepipe.plans import engineering as eng
 from carepipe.plans import event_families as families
 from carepipe.plans import events as ev
+from carepipe.plans import feature_transform as transform
 from carepipe.plans import features
 from carepipe.plans import feed
 from carepipe.plans import location_views as views
@@ -26,6 +28,7 @@ from carepipe.plans import text
 from carepipe.plans import unified
 from carepipe.plans import upserts as ups
 from carepipe.streaming import events as stream
+from carepipe.streaming import online
 
 JOBS = {
     "inspection_history_stats": (loc.run_inspection_history_stats, loc.INSPECTION_HISTORY_STATS_SQL),
@@ -137,6 +140,9 @@ JOBS = {
     "location_model_extract": (views.run_location_model_extract, views.LOCATION_MODEL_EXTRACT_SQL),
     "location_change_history": (views.run_location_change_history, views.LOCATION_CHANGE_HISTORY_SQL),
     "provider_location_links": (views.run_provider_location_links, views.PROVIDER_LOCATION_LINKS_SQL),
+    "saved_feature_transform": (transform.run_saved_feature_transform, transform.SAVED_FEATURE_TRANSFORM_SQL),
+    "daily_refresh": (daily.run_daily_refresh, daily.DAILY_REFRESH_SQL),
+    "online_feature_values": (online.run_online_feature_values, online.ONLINE_FEATURE_VALUES_SQL),
     "monthly_home_summary": (monthly.run_monthly_home_summary, monthly.MONTHLY_HOME_SUMMARY_SQL),
     "event_family_fields": (families.run_event_family_fields, families.EVENT_FAMILY_FIELDS_SQL),
     "unified_features": (unified.run_unified_features, unified.UNIFIED_FEATURES_SQL),

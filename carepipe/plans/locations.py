@@ -718,7 +718,7 @@ def domain_rating_stats(snapshots: DataFrame) -> DataFrame:
         (F.array_max("s") - F.array_min("s")).alias("domain_range"),
         std.alias("domain_std"),
         consistent.alias("consistent"),
-        F.when(n > 0, F.array_contains("s", 1)).alias("any_inadequate"))
+        F.array_contains("s", 1).alias("any_inadequate"))
 
 
 DOMAIN_RATING_STATS_SQL = f"""
@@ -731,7 +731,7 @@ g AS (SELECT location_id, count(s) AS n, avg(s) AS m, min(s) AS mn, max(s) AS mx
 SELECT location_id, n::INTEGER AS rated_domains, m AS domain_mean, mn::INTEGER AS domain_min, mx::INTEGER AS domain_max,
        (mx - mn)::INTEGER AS domain_range, sd AS domain_std,
        coalesce(n >= 2 AND 4 * (n * t2 - t * t) < n * (n - 1), false) AS consistent,
-       CASE WHEN n > 0 THEN coalesce(inad, false) END AS any_inadequate
+       coalesce(inad, false) AS any_inadequate
 FROM g
 """
 

@@ -326,8 +326,7 @@ FROM s GROUP BY day
 ETL_STATISTICS_SQL = _etl_statistics_sql()
 
 # Identifier and format checks: (check name, value expression, pattern or None for the rating list).
-PROVIDER_ID_PATTERN = r"^[A-Z0-9]{1,6}$"
-LOCATION_ID_PATTERN = r"^[A-Z0-9\-]{1,20}$"
+ID_PATTERN = r"^[A-Z0-9\-]{1,20}$"  # of providers and locations, such as 1-100000123
 CHECK_POSTCODE_PATTERN = r"^[A-Z]{1,2}\d[A-Z\d]?\s?\d[A-Z]{2}$"
 CHECKED_RATINGS = ("Outstanding", "Good", "Requires improvement", "Inadequate", "Not yet rated")
 
@@ -336,8 +335,8 @@ def identifier_validation(snapshots: DataFrame) -> DataFrame:
     latest = latest_locations(snapshots, ["providerId", "postalCode", "currentRatings"])
     rating = current_rating("overall")
     checks = [
-        ("provider_id", F.col("providerId"), F.upper("providerId").rlike(PROVIDER_ID_PATTERN)),
-        ("location_id", F.col("locationId"), F.upper("locationId").rlike(LOCATION_ID_PATTERN)),
+        ("provider_id", F.col("providerId"), F.upper("providerId").rlike(ID_PATTERN)),
+        ("location_id", F.col("locationId"), F.upper("locationId").rlike(ID_PATTERN)),
         ("postcode", F.col("postalCode"), F.upper(F.trim("postalCode")).rlike(CHECK_POSTCODE_PATTERN)),
         ("rating", rating, rating.isin(*CHECKED_RATINGS)),
     ]
@@ -355,10 +354,10 @@ IDENTIFIER_VALIDATION_SQL = f"""
 WITH {S.LATEST_LOCATIONS},
 c AS (
   SELECT 'provider_id' AS check_name, count(providerId) AS checked,
-         count(*) FILTER (WHERE regexp_matches(upper(providerId), '{PROVIDER_ID_PATTERN}')) AS passed FROM latest
+         count(*) FILTER (WHERE regexp_matches(upper(providerId), '{ID_PATTERN}')) AS passed FROM latest
   UNION ALL
   SELECT 'location_id', count(locationId),
-         count(*) FILTER (WHERE regexp_matches(upper(locationId), '{LOCATION_ID_PATTERN}')) FROM latest
+         count(*) FILTER (WHERE regexp_matches(upper(locationId), '{ID_PATTERN}')) FROM latest
   UNION ALL
   SELECT 'postcode', count(postalCode),
          count(*) FILTER (WHERE regexp_matches(upper(trim(postalCode)), '{CHECK_POSTCODE_PATTERN}')) FROM latest

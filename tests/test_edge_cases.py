@@ -101,11 +101,13 @@ def test_unknown_nurse_count_gives_no_adequacy(spark, odd):
     assert dashboard.staffing_metrics(reports, t.location_snapshots).where("adequacy_score is not null").count() == 0
 
 
-def test_second_etl_run_adds_its_own_care_homes_only(spark, odd, scratch_dir):
+def test_second_etl_run_changes_nothing(spark, odd, scratch_dir):
     paths = [os.path.join(scratch_dir, name) for name in ("locations", "care_homes", "dead_letters")]
     lines = Tables(spark, odd).location_feed
-    runs = [feed.run_batch_etl(spark, lines, *paths) for _ in range(2)]
-    assert spark.read.parquet(paths[1]).count() == sum(r["care_homes"] for r in runs) > 0
+    for _ in range(2):
+        written = feed.run_batch_etl(spark, lines, *paths)
+        assert [spark.read.parquet(p).count() for p in paths] == [written[n] for n in ("locations", "care_homes", "dead_letters")]
+    assert written["care_homes"] > 0
 
 
 def test_resume_after_a_stop_between_both_writes(spark, odd, scratch_dir):
