@@ -142,13 +142,16 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 400,
     each text windows at ``windows_per_text`` evenly spread places, so that the
     sample on the driver is bounded by the number of languages.
     """
-    # texts are cut before they are ranked, since one language may hold most of the corpus
+    texts = (labelled.select("text", "lang").where("text is not null and lang is not null and length(text) > 0")
+             .withColumn("chance", F.xxhash64("text")))
+    # hashes are ranked first, since one language may hold most of the corpus
+    order = Window.partitionBy("lang").orderBy("chance")
+    chosen = (texts.select("lang", "chance").distinct().withColumn("place", F.row_number().over(order))
+              .where(F.col("place") <= texts_per_language).drop("place"))
     place = "cast(i * length(text) / {} as int) + 1".format(windows_per_text)
-    parts = F.expr(f"transform(sequence(0, {windows_per_text - 1}), i -> encode(substring(text, {place}, {WINDOW}), 'UTF-8'))")
-    order = Window.partitionBy("lang").orderBy("chance", "parts")
-    rows = (labelled.where("text is not null and lang is not null and length(text) > 0")
-            .select("lang", F.xxhash64("text").alias("chance"), parts.alias("parts"))
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts_per_language).select("lang", "parts")
+    rows = (texts.join(F.broadcast(chosen), ["lang", "chance"], "left_semi").dropDuplicates(["lang", "chance"])
+            .select("lang", F.expr(f"transform(sequence(0, {windows_per_text - 1}), "
+                                   f"i -> encode(substring(text, {place}, {WINDOW}), 'UTF-8'))").alias("parts"))
             .collect())
     sample = sorted((r.lang, bytes(part[:WINDOW]).ljust(WINDOW)) for r in rows for part in r.parts)
     windows = np.frombuffer(b"".join(x for _, x in sample), np.uint8).reshape(-1, WINDOW)

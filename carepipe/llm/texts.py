@@ -164,5 +164,6 @@ def map_texts(docs: DataFrame, make: Callable[[pa.RecordBatch], dict], schema: s
                 yield pa.RecordBatch.from_arrays(
                     [columns[f.name].cast(f.type) if isinstance(columns[f.name], pa.Array)
                      else pa.array(columns[f.name], f.type) for f in arrow], schema=arrow)
+            pa.default_memory_pool().release_unused()  # an executor's next task may need it elsewhere
 
     return docs.mapInArrow(mapped, schema)
