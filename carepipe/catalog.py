@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from carepipe.plans import daily
 from carepipe.plans import dashboard as dash
+from carepipe.plans import drift
 from carepipe.plans import engineering as eng
 from carepipe.plans import event_families as families
 from carepipe.plans import events as ev
@@ -23,6 +24,7 @@ from carepipe.plans import models as mdl
 from carepipe.plans import monitoring as mon
 from carepipe.plans import monthly
 from carepipe.plans import predictions as pred
+from carepipe.plans import release
 from carepipe.plans import risk_reports as rr
 from carepipe.plans import text
 from carepipe.plans import unified
@@ -141,6 +143,10 @@ JOBS = {
     "location_change_history": (views.run_location_change_history, views.LOCATION_CHANGE_HISTORY_SQL),
     "provider_location_links": (views.run_provider_location_links, views.PROVIDER_LOCATION_LINKS_SQL),
     "saved_feature_transform": (transform.run_saved_feature_transform, transform.SAVED_FEATURE_TRANSFORM_SQL),
+    "feature_drift": (drift.run_feature_drift, drift.FEATURE_DRIFT_SQL),
+    "score_contributions": (mdl.run_score_contributions, None),
+    "retrain_and_release": (release.run_retrain_and_release, None),
+    "batch_rating_prediction": (release.run_batch_rating_prediction, None),
     "daily_refresh": (daily.run_daily_refresh, daily.DAILY_REFRESH_SQL),
     "online_feature_values": (online.run_online_feature_values, online.ONLINE_FEATURE_VALUES_SQL),
     "monthly_home_summary": (monthly.run_monthly_home_summary, monthly.MONTHLY_HOME_SUMMARY_SQL),
