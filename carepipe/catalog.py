@@ -132,7 +132,6 @@ JOBS = {
     "location_engineered_features": (eng.run_location_engineered_features, eng.LOCATION_ENGINEERED_FEATURES_SQL),
     "feature_range_report": (eng.run_feature_range_report, eng.FEATURE_RANGE_REPORT_SQL),
     "feature_summary": (eng.run_feature_summary, eng.FEATURE_SUMMARY_SQL),
-    "dashboard_rating_assessment": (eng.run_dashboard_rating_assessment, eng.DASHBOARD_RATING_ASSESSMENT_SQL),
     "provider_features": (eng.run_provider_features, eng.PROVIDER_FEATURES_SQL),
     "prediction_risk_levels": (eng.run_prediction_risk_levels, eng.PREDICTION_RISK_LEVELS_SQL),
     "data_quality_severity": (eng.run_data_quality_severity, eng.DATA_QUALITY_SEVERITY_SQL),
