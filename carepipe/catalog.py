@@ -25,11 +25,13 @@ from carepipe.plans import monitoring as mon
 from carepipe.plans import monthly
 from carepipe.plans import predictions as pred
 from carepipe.plans import release
+from carepipe.plans import residents
 from carepipe.plans import risk_reports as rr
 from carepipe.plans import text
 from carepipe.plans import unified
 from carepipe.plans import upserts as ups
 from carepipe.streaming import events as stream
+from carepipe.streaming import landing
 from carepipe.streaming import online
 
 JOBS = {
@@ -146,6 +148,8 @@ JOBS = {
     "score_contributions": (mdl.run_score_contributions, None),
     "retrain_and_release": (release.run_retrain_and_release, None),
     "batch_rating_prediction": (release.run_batch_rating_prediction, None),
+    "resident_watchlist": (residents.run_resident_watchlist, residents.RESIDENT_WATCHLIST_SQL),
+    "message_ingest": (landing.run_message_ingest, landing.MESSAGE_INGEST_SQL),
     "daily_refresh": (daily.run_daily_refresh, daily.DAILY_REFRESH_SQL),
     "online_feature_values": (online.run_online_feature_values, online.ONLINE_FEATURE_VALUES_SQL),
     "monthly_home_summary": (monthly.run_monthly_home_summary, monthly.MONTHLY_HOME_SUMMARY_SQL),

@@ -3,11 +3,12 @@
 import datetime as dt
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from carepipe.plans import daily, feature_transform as transform, locations
 from carepipe.sources.tables import Tables
-from carepipe.streaming import events, online
+from carepipe.streaming import events, landing, online
 
 
 def _rows(frame):
@@ -95,3 +96,18 @@ def test_older_window_never_replaces_a_newer_one(spark):
     assert known.first().window_event_count == 2
     assert online.merge_newest(known, table((9, 5.0))).first().window_event_count == 2
     assert online.merge_newest(known, table((10, 3.0), (9, 9.0))).first().window_event_count == 3
+
+
+def test_messages_land_once_in_any_order_and_over_restarts(spark, sf001, scratch_dir):
+    messages = Tables(spark, sf001).dashboard_messages.limit(2000)
+    twice = messages.union(messages.where("hash(message_id) % 3 = 0").withColumn("publish_time", F.timestamp_add("DAY", F.lit(40), "publish_time")))
+    found = []
+    for order, name in ((F.xxhash64("payload"), "one"), (F.col("publish_time").desc(), "other")):
+        source, parts, state, table = (os.path.join(scratch_dir, name, x) for x in ("source", "parts", "state", "table"))
+        pieces = twice.withColumn("piece", F.ntile(3).over(Window.orderBy(order))).persist()
+        for piece in (1, 2, 3):
+            pieces.where(F.col("piece") == piece).drop("piece").coalesce(1).write.mode("append").parquet(source)
+            landing.start_message_landing(events.read_messages(spark, source), parts, state, available_now=True).awaitTermination()
+        found.append(landing.compact_parts(spark, parts, table).persist())
+    assert _rows(found[0]) == _rows(found[1])
+    assert found[0].agg(F.sum("deliveries")).first()[0] == twice.count()
