@@ -1,8 +1,8 @@
 """Count the tokens of documents in flat token files.
 
-Such a file has nothing but token ids, with a separator after each document.  It is
-searched for separators block by block; a document that lies in several blocks gets
-the tokens before its last block from a running sum over the blocks.
+Such a file has nothing but token ids, with a separator after each document.  Files are read in blocks
+by many tasks, and each searches its blocks for separators.  Where a document starts before its block,
+running counts over the small table of blocks tell its place and its first token.
 """
 
 from __future__ import annotations
@@ -11,39 +11,71 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-BLOCK = 1 << 20  # tokens searched together
+from carepipe.llm.blocks import settle
 
+BLOCK = 1 << 22  # tokens of a block
+
+FOUND = "file string, block bigint, n_tokens bigint, n_ends bigint, last_end bigint, ends binary"
 SCHEMA = "file string, place bigint, first_token bigint, n_tokens bigint"
 
 
-def separators(tokens: np.ndarray, separator: int, block: int = BLOCK) -> np.ndarray:
-    """Places of the separator, found block by block."""
-    found = [np.flatnonzero(tokens[i:i + block] == separator) for i in range(0, len(tokens), block)]
-    starts = np.repeat(np.arange(len(found)) * block, [len(x) for x in found])
-    return np.concatenate([np.zeros(0, np.int64), *found]) + starts
+def read_blocks(blocks: DataFrame, separator: int, kind: str, block: int) -> DataFrame:
+    """The separators of each block (file, block, n_tokens), as places in the file."""
+    size = np.dtype(kind).itemsize
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, number, count in zip(*(batch[c].to_pylist() for c in ("file", "block", "n_tokens"))):
+                system, path = fs.FileSystem.from_uri(name)
+                with system.open_input_file(path) as file:
+                    tokens = np.frombuffer(file.read_at(count * size, number * block * size), kind)
+                ends = np.flatnonzero(tokens == separator) + number * block
+                yield pa.RecordBatch.from_pydict({
+                    "file": [name], "block": [number], "n_tokens": [count], "n_ends": [len(ends)],
+                    "last_end": pa.array([int(ends[-1]) if len(ends) else None], pa.int64()), "ends": [ends.tobytes()]})
 
+    return blocks.mapInArrow(find, FOUND)
 
-def count_file_tokens(spark: SparkSession, folder: str, separator: int, kind: str = "<u2") -> DataFrame:
-    """One row for each document in the token files of a folder, in the order of each file.
+
+def list_documents(found: DataFrame, block: int) -> DataFrame:
+    """A row for each document that ends in a block, given the separators before it."""
+    def stitch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ends = np.frombuffer(row["ends"], np.int64)
+                until = row["block"] * block + row["n_tokens"]
+                last = ends[-1] if len(ends) else row["end_before"]
+                if row["is_last"] and last != until - 1:
+                    ends = np.append(ends, until)  # no separator after the last document
+                first = np.append(row["end_before"], ends)[:-1] + 1
+                yield pa.RecordBatch.from_pydict({
+                    "file": pa.array([row["file"]] * len(ends), pa.string()), "place": np.arange(len(ends)) + row["ends_before"],
+                    "first_token": first, "n_tokens": ends - first})
+
+    return found.mapInArrow(stitch, SCHEMA)
+
+
+def count_file_tokens(spark: SparkSession, folder: str, separator: int, kind: str = "<u2", block: int = BLOCK) -> DataFrame:
+    """One row for each document in the token files of a folder, with its place in its file.
 
     ``kind`` is the numpy type of an id.  Tokens after the last separator are a document
-    too; an empty file has none, and two separators in a row enclose an empty one.  A
-    file is read whole by one task, so shards should have at most some hundred megabytes.
+    too; an empty file has none, and two separators in a row enclose an empty one.  Bytes
+    that do not make up a whole id at the end of a file are ignored.  Files may have any
+    size; each task holds one block of ``block`` tokens.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"], batch["content"]):
-                data = content.as_buffer()
-                tokens = np.frombuffer(data, kind, data.size // np.dtype(kind).itemsize)
-                ends = separators(tokens, separator)
-                if len(tokens) and (not len(ends) or ends[-1] != len(tokens) - 1):
-                    ends = np.append(ends, len(tokens))
-                first = np.concatenate([[0], ends[:-1] + 1])[:len(ends)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([name.as_py()] * len(ends), pa.string()), pa.array(np.arange(len(ends))),
-                     pa.array(first, pa.int64()), pa.array(ends - first, pa.int64())],
-                    names=["file", "place", "first_token", "n_tokens"])
-
-    return spark.read.format("binaryFile").load(folder).select("path", "content").mapInArrow(count, SCHEMA)
+    sizes = spark.read.format("binaryFile").load(folder).select(
+        F.col("path").alias("file"), F.floor(F.col("length") / np.dtype(kind).itemsize).alias("tokens")).where("tokens > 0")
+    blocks = (sizes.select("file", "tokens", F.explode(F.expr(f"sequence(0, (tokens - 1) div {block})")).alias("block"))
+              .select("file", F.col("block").cast("bigint"), F.least(F.lit(block), F.expr(f"tokens - block * {block}")).cast("bigint").alias("n_tokens")))
+    found = settle(read_blocks(blocks.repartition("file", "block"), separator, kind, block))
+    # one row per block
+    order = Window.partitionBy("file").orderBy("block")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    known = (found.drop("ends").withColumn("ends_before", F.coalesce(F.sum("n_ends").over(before), F.lit(0)))
+             .withColumn("end_before", F.coalesce(F.max("last_end").over(before), F.lit(-1)))
+             .withColumn("is_last", F.lead("block").over(order).isNull()).select("file", "block", "ends_before", "end_before", "is_last"))
+    return list_documents(found.join(known, ["file", "block"]), block)

@@ -323,14 +323,24 @@ def test_parts_of_a_perspective_are_the_whole_dialogue(spark):
     assert learned == ["Still here<|im_end|>"]
 
 
-def test_token_files(spark, scratch_dir, monkeypatch):
-    monkeypatch.setattr(token_files, "BLOCK", 3)
-    files = {"a": [5, 6, 7, 8, 0, 0, 9, 0], "b": [4, 4, 4, 4, 4], "c": []}
+@pytest.mark.parametrize("block", [1, 3, 100])
+@pytest.mark.parametrize("kind", ["<u2", ">u4"])
+def test_token_files(spark, tmp_path, kind, block):
+    rng = np.random.default_rng(2)
+    files = {"a": [5, 6, 7, 8, 0, 0, 9, 0], "b": [4, 4, 4, 4, 4], "c": [], "d": rng.integers(0, 9, 500).tolist()}
     for name, tokens in files.items():
-        np.array(tokens, "<u2").tofile(os.path.join(scratch_dir, name))
-    rows = token_files.count_file_tokens(spark, scratch_dir, 0).collect()
-    assert sorted((os.path.basename(r.file), r.place, r.first_token, r.n_tokens) for r in rows) == [
-        ("a", 0, 0, 4), ("a", 1, 5, 0), ("a", 2, 6, 1), ("b", 0, 0, 5)]
+        np.array(tokens, kind).tofile(tmp_path / name)
+    (tmp_path / "e").write_bytes(np.array([1, 0, 2], kind).tobytes() + b"x")  # ends within an id
+    files["e"] = [1, 0, 2]
+    expected = []
+    for name, tokens in files.items():
+        first, place = 0, 0
+        for at, token in enumerate([*tokens, 0] if tokens and tokens[-1] else tokens):
+            if token == 0:
+                expected.append((name, place, first, at - first))
+                first, place = at + 1, place + 1
+    rows = token_files.count_file_tokens(spark, str(tmp_path), 0, kind, block).collect()
+    assert sorted((os.path.basename(r.file), r.place, r.first_token, r.n_tokens) for r in rows) == expected
 
 
 def test_digest_of_kept_words(spark, scratch_dir):
