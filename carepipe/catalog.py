@@ -23,6 +23,7 @@ from carepipe.plans import ml_prep
 from carepipe.plans import models as mdl
 from carepipe.plans import monitoring as mon
 from carepipe.plans import monthly
+from carepipe.plans import operations
 from carepipe.plans import predictions as pred
 from carepipe.plans import release
 from carepipe.plans import residents
@@ -150,6 +151,7 @@ JOBS = {
     "batch_rating_prediction": (release.run_batch_rating_prediction, None),
     "resident_watchlist": (residents.run_resident_watchlist, residents.RESIDENT_WATCHLIST_SQL),
     "message_ingest": (landing.run_message_ingest, landing.MESSAGE_INGEST_SQL),
+    "operations_training_set": (operations.run_operations_training_set, operations.OPERATIONS_TRAINING_SET_SQL),
     "daily_refresh": (daily.run_daily_refresh, daily.DAILY_REFRESH_SQL),
     "online_feature_values": (online.run_online_feature_values, online.ONLINE_FEATURE_VALUES_SQL),
     "monthly_home_summary": (monthly.run_monthly_home_summary, monthly.MONTHLY_HOME_SUMMARY_SQL),
