@@ -20,7 +20,7 @@ from carepipe.sources.tables import read_table
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 SYMBOL = re.compile(r"[#*$%&|<>]")
-SENTENCE_END = re.compile(r"[.!?…:;。！？][\"'”’»)\]*]*(?:\s|$)")
+SENTENCE_END = re.compile(r"[.!?…:;。！？][\"'”’»)\]*]*\s*$")
 SEPARATOR = re.compile(r"\s[|»›>•·/]\s")
 BOILERPLATE = re.compile(
     r"lorem ipsum|enable javascript|javascript is disabled|\bcookies?\b|privacy policy|terms of (?:use|service)"

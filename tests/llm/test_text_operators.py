@@ -68,6 +68,8 @@ def test_quality_counts(docs, none, texts):
         inside = {k + j for k, t in enumerate(triples) if times[t] > 1 for j in range(3)}
         r = found[i]
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(inside))
+        lines = [line for line in (text or "").split("\n") if WORD.search(line)]
+        assert (r.n_symbols, r.n_dup_lines) == (sum(text.count(c) for c in "#*$%&|<>") if text else 0, len(lines) - len(set(lines)))
         assert r.base_failed == (len(words) < 50 or 2 * len(inside) > len(words))
         assert not (r.base_failed and r.kept)
     assert quality.quality_rules(none).count() == 0
@@ -78,6 +80,7 @@ def test_quality_lines():
     text = "A sentence stays here.\nHome | News | About | Contact\nno end\nAccept all cookies.\nA sentence stays here."
     cleaned, lost, repeats = quality.clean_lines(text, rules)
     assert cleaned == "A sentence stays here.\nA sentence stays here." and repeats == 1 and 0.4 < lost < 0.6
+    assert quality.failing_rule('He said: "Go."  ', rules) is None and quality.failing_rule("Stop. And then", rules) == "punctuation"
 
 
 def test_passages_against_brute_force(docs, none, texts):
