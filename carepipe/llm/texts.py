@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 16 << 20  # of rows that Spark passes on together; a longer text is a batch of its own
 LONG_WORD = 256  # bytes from which a word is hashed on its own
 
 IS_SPACE = np.zeros(256, bool)
@@ -166,4 +167,6 @@ def map_texts(docs: DataFrame, make: Callable[[pa.RecordBatch], dict], schema: s
                      else pa.array(columns[f.name], f.type) for f in arrow], schema=arrow)
             pa.default_memory_pool().release_unused()  # an executor's next task may need it elsewhere
 
+    # batches of many long texts would be held by Spark and by Python at once
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return docs.mapInArrow(mapped, schema)
