@@ -80,6 +80,20 @@ def temporal_split(df: DataFrame, time_col: str, key_col: str, train: float = 0.
                           .when(F.col("position") < cut_val, "validation").otherwise("test")).drop("position")
 
 
+def shuffled_split(df: DataFrame, key_col: str, shares: dict[str, float], seed: int = 42) -> DataFrame:
+    """Name each row's part of a random split with exact shares; rows beyond their sum go to the last part.
+
+    The order is that of a seeded hash of the key, so the split repeats on every run and partitioning.
+    """
+    chance = _hash(key_col, seed)
+    places = split_places(df.count(), *list(shares.values())[:-1])
+    rows = ordered_position(df, F.shiftright(chance, HASH_BUCKET_SHIFT), [chance.asc(), F.col(key_col).asc()])
+    part = F.lit(list(shares)[-1])
+    for name, end in reversed(list(zip(shares, places))):
+        part = F.when(F.col("position") < end, name).otherwise(part)
+    return rows.withColumn("split", part).drop("position")
+
+
 def _label_positions(df: DataFrame, label_col: str, key_col: str, seed: int) -> DataFrame:
     h = _hash(key_col, seed)
     return ordered_position(df, F.shiftright(h, HASH_BUCKET_SHIFT), [h.asc(), F.col(key_col).asc()], [label_col])

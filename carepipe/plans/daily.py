@@ -28,7 +28,7 @@ from carepipe.functions import sqltext as S
 from carepipe.functions.dates import as_date, lit_date
 from carepipe.operators.asof import asof_join
 from carepipe.plans import upserts as ups
-from carepipe.plans.predictions import RUNS_SQL, rating_vote_predictions
+from carepipe.plans.predictions import RUNS_SQL, logged_around, rating_vote_predictions
 from carepipe.session import checkpoint_dir
 from carepipe.sources.files import read_or_none
 from carepipe.sources.tables import Tables
@@ -111,7 +111,7 @@ def refresh_day(registry: DataFrame, snapshots: DataFrame, predictions: DataFram
     if check.accepted:
         known = snapshots.where(ingestion_day() <= lit_date(day))
         save_version(ups.ml_features_daily(known, registry, day, production["locations"], production["providers"]), folder, "features", day)
-        alerts = (high_risk_runs(predictions).where(F.col("day") == lit_date(day))
+        alerts = (high_risk_runs(logged_around(predictions, day, day)).where(F.col("day") == lit_date(day))
                   .join(production["locations"].select("location_id", "provider_id"), "location_id")
                   .join(production["providers"].select("provider_id"), "provider_id", "left_semi"))
         save_days(alerts, folder, "alerts")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepipe.functions import sqltext as S
-from carepipe.functions.dates import as_date, lit_date, lit_timestamp, utc_date
+from carepipe.functions.dates import as_date, as_timestamp, lit_date, lit_timestamp, utc_date
 from carepipe.functions.ratings import CLASS_ORDER, POOR_RATINGS, current_rating
 from carepipe.operators.asof import asof_join
 from carepipe.operators.dedupe import latest_per_key
@@ -304,6 +304,15 @@ def prediction_runs(predictions: DataFrame, gap_seconds: float = RUN_GAP_SECONDS
             .drop("_day", "_prev_day_last", "_start", "_run_in_day", "_carry"))
 
 
+LONGEST_RUN = dt.timedelta(hours=1)  # a run takes a few seconds
+
+
+def logged_around(predictions: DataFrame, first_day, last_day) -> DataFrame:
+    """The part of the log that can hold runs which start between two days, both included; the scan skips the rest."""
+    start, end = as_timestamp(as_date(first_day)), as_timestamp(as_date(last_day)) + dt.timedelta(days=1)
+    return predictions.where((F.col("predicted_at") >= lit_timestamp(start - LONGEST_RUN)) & (F.col("predicted_at") < lit_timestamp(end + LONGEST_RUN)))
+
+
 def rating_vote_predictions(predictions: DataFrame) -> DataFrame:
     runs = prediction_runs(predictions)
     probs = _probs()
@@ -381,7 +390,7 @@ def _alert_level(p: Column) -> Column:
 def high_risk_alerts(predictions: DataFrame, snapshots: DataFrame, providers: DataFrame,
                      day=DAY, top: int = 20) -> DataFrame:
     nxt = as_date(day) + dt.timedelta(days=1)
-    votes = (rating_vote_predictions(predictions)
+    votes = (rating_vote_predictions(logged_around(predictions, day, day))
              .where((F.col("run_start") >= lit_timestamp(as_date(day))) & (F.col("run_start") < lit_timestamp(nxt)))
              .withColumn("alert_level", _alert_level(F.col("at_risk_probability")))
              .where(F.col("alert_level").isin("CRITICAL", "HIGH")))

@@ -49,3 +49,14 @@ def test_ordered_position_matches_sorting(spark):
         ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2], r[3]))
         for i, r in enumerate(ordered):
             assert got[r[3]] == i
+
+
+def test_shuffled_split_has_exact_shares_on_any_partitioning(spark):
+    from carepipe.operators.splits import shuffled_split
+    rows = spark.range(1003).withColumnRenamed("id", "key")
+    shares = {"train": 0.7, "validation": 0.1, "test": 0.2}
+    first = {r.key: r.split for r in shuffled_split(rows, "key", shares).collect()}
+    assert [sum(s == name for s in first.values()) for name in shares] == [702, 100, 201]
+    assert {r.key: r.split for r in shuffled_split(rows.repartition(7), "key", shares).collect()} == first
+    assert {r.key: r.split for r in shuffled_split(rows, "key", shares, seed=1).collect()} != first
+    assert shuffled_split(rows.where("key < 0"), "key", shares).count() == 0
