@@ -96,3 +96,11 @@ def test_term_weights_of_three_descriptions(spark):
     assert sorted(w for w in rows[1].tfidf.toArray() if w) == pytest.approx(sorted(
         w / math.hypot(2 * fall, rare) for w in (2 * fall, rare)))
     assert rows[0].terms_used == 3 and rows[1].top_terms == ["fall", "fall fall"] and rows[2].terms_used == 0
+
+
+def test_training_rows_leave_their_plan_behind(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_PARTITION", 100)
+    rows = models.training_input(spark.range(1000).select(F.col("id").cast("string").alias("location_id")))
+    assert "Exchange" not in rows._jdf.queryExecution().toString()
+    assert rows.rdd.getNumPartitions() == 10 and rows.count() == 1000
+    assert models.training_input(rows.limit(50)).rdd.getNumPartitions() == models.LEAST_PARTITIONS
