@@ -2,8 +2,11 @@
 
 import math
 import os
+import threading
 
 import pytest
+from pyspark.ml import Estimator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from carepipe.plans import models, text
@@ -104,3 +107,16 @@ def test_training_rows_leave_their_plan_behind(spark, monkeypatch):
     assert "Exchange" not in rows._jdf.queryExecution().toString()
     assert rows.rdd.getNumPartitions() == 10 and rows.count() == 1000
     assert models.training_input(rows.limit(50)).rdd.getNumPartitions() == models.LEAST_PARTITIONS
+
+
+def test_rating_models_are_fitted_side_by_side(spark, monkeypatch):
+    together = threading.Barrier(3)
+
+    class Waits(Estimator):
+        def _fit(self, dataset):
+            together.wait(timeout=60)
+            return VectorAssembler(inputCols=["features"], outputCol="same")
+
+    monkeypatch.setattr(models, "rating_estimators", lambda: {name: Waits() for name in "abc"})
+    train = spark.range(3).select(F.col("id").cast("string").alias("location_id"), *[F.lit(1.0).alias(f) for f in models.RATING_FEATURES])
+    assert list(models.fit_rating_models(train)) == ["a", "b", "c"]
