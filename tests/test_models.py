@@ -7,6 +7,7 @@ import threading
 import pytest
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from carepipe.plans import models, text
@@ -120,3 +121,18 @@ def test_rating_models_are_fitted_side_by_side(spark, monkeypatch):
     monkeypatch.setattr(models, "rating_estimators", lambda: {name: Waits() for name in "abc"})
     train = spark.range(3).select(F.col("id").cast("string").alias("location_id"), *[F.lit(1.0).alias(f) for f in models.RATING_FEATURES])
     assert list(models.fit_rating_models(train)) == ["a", "b", "c"]
+
+
+def test_vote_does_not_score_rows_again(spark):
+    class Fixed:
+        def __init__(self, *probabilities):
+            self.probabilities = probabilities
+
+        def transform(self, rows):
+            return rows.withColumn("probability", array_to_vector(F.array(*map(F.lit, self.probabilities))))
+
+    rows = spark.range(5).select(F.col("id").cast("string").alias("location_id"))
+    found = models.rating_probabilities({"a": Fixed(1.0, 0.0, 0.0, 0.0), "b": Fixed(0.0, 0.5, 0.5, 0.0)}, rows)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 2
+    votes = found.where("model_name = 'soft_vote'").collect()
+    assert found.count() == 15 and len(votes) == 5 and all(v.class_probabilities == [0.5, 0.25, 0.25, 0.0] for v in votes)
