@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from carepipe.operators.trees import explain_scores, read_ensemble
+from carepipe.operators.trees import TreeEnsemble, explain_scores, read_ensemble, score_replaced, score_rows
 
 NAMES = ["a", "b", "unused", "c"]
 
@@ -33,3 +33,18 @@ def test_scores_equal_the_model(spark, rows, boosted, tmp_path):
     assert np.allclose([r.m for r in found], expected, atol=1e-9) and len({r.base_score for r in found}) == 1
     assert np.allclose([r.base_score + sum(r.added) for r in found], expected, atol=1e-9)
     assert all(r.added[2] == 0 for r in found) and np.abs([r.added[0] for r in found]).max() > 0.1
+
+
+@pytest.fixture(scope="module")
+def small_trees():
+    """Two made-up trees over NAMES: splits on a, then b, and on c."""
+    nodes = dict(roots=np.array([0, 5]), feature=np.array([0, 1, -1, -1, -1, 3, -1, -1]), threshold=np.array([.5, .3, -1, -1, -1, .7, -1, -1]),
+                 left=np.array([1, 2, -1, -1, -1, 6, -1, -1]), right=np.array([4, 3, -1, -1, -1, 7, -1, -1]),
+                 value=np.array([.2, .1, .05, .15, .3, .2, .1, .4]))
+    return {"forest": TreeEnsemble(**nodes, boosted=False), "boosted": TreeEnsemble(**nodes, boosted=True)}
+
+
+def test_scores_alone_equal_explained_scores(rows, small_trees):
+    names = [*small_trees, "soft_vote"]
+    plain, explained = (found(rows, small_trees, NAMES).orderBy("id").select(names).toPandas() for found in (score_rows, explain_scores))
+    assert np.allclose(plain, explained, atol=1e-12) and plain.forest.nunique() == 6
