@@ -48,3 +48,12 @@ def test_scores_alone_equal_explained_scores(rows, small_trees):
     names = [*small_trees, "soft_vote"]
     plain, explained = (found(rows, small_trees, NAMES).orderBy("id").select(names).toPandas() for found in (score_rows, explain_scores))
     assert np.allclose(plain, explained, atol=1e-12) and plain.forest.nunique() == 6
+
+
+def test_replaced_values_score_like_changed_rows(rows, small_trees):
+    made = [[F.lit(None).cast("double"), F.lit(0.2)], [F.col("a"), F.lit(0.9)], [F.lit(5.0), F.lit(6.0)], [F.lit(0.7), F.lit(0.71)]]
+    given = rows.withColumn("values", F.array(*[v for pair in made for v in pair]))
+    found = np.array([r.scores for r in score_replaced(given, small_trees, NAMES, "values", "id").orderBy("id").collect()])
+    changed = [rows] + [rows.withColumn(f, v) for f, pair in zip(NAMES, made) for v in pair]
+    expected = [[r[0] for r in score_rows(c, small_trees, NAMES).orderBy("id").select("soft_vote").collect()] for c in changed]
+    assert np.allclose(found, np.transpose(expected), atol=1e-12)
