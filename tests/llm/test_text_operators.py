@@ -157,6 +157,7 @@ def test_search_against_brute_force(docs, none, texts, monkeypatch):
     monkeypatch.setattr(search, "BLOCK_TERMS", 1000)
     monkeypatch.setattr(search, "COMMON", 4)
     monkeypatch.setattr(search, "CELLS", 40)
+    monkeypatch.setattr(search, "MATRIX_CELLS", 160)
     words = {i: re.findall(r"[a-z0-9\x80-\U0010ffff]+", (t or "").lower()) for i, t in texts.items() if i != 6}
     docs = docs.where("doc_id != 6")
     n, mean = len(words), sum(map(len, words.values())) / len(words)
@@ -179,6 +180,16 @@ def test_search_against_brute_force(docs, none, texts, monkeypatch):
     assert search.search_similar(none, queries).count() == 0
 
 
+def test_search_keeps_only_common_terms_in_the_matrix():
+    posting = np.append(np.arange(64), [3, 5]).astype(np.int32)  # one term in every document, one in two of them
+    row = {"doc": np.arange(64), "length": np.full(64, 10), "term": np.array([7, 9], np.uint64),
+           "start": np.array([0, 64, 66]), "posting": posting, "times": np.ones(66, np.int32)}
+    shard = search.Shard({c: v.tobytes() for c, v in row.items()}, 10.0)
+    assert shard.line.tolist() == [0, -1]
+    (found, scores), = shard.search(np.array([3]), np.zeros(1), np.array([0, 2]), np.array([7, 9], np.uint64), np.array([0.5, 2.0]), 3)
+    assert found.tolist() == [5, 0, 1] and scores.tolist() == [2.5, 0.5, 0.5]
+
+
 def test_freed_memory_goes_back_to_the_system():
     def resident():
         with open("/proc/self/statm") as sizes:
